@@ -34,7 +34,7 @@ from reportkit.functions.text import (
 )
 from reportkit.operators.dedup import fold_distinct
 from reportkit.operators.joins import containment_join
-from reportkit.operators.summaries import attach_row, number_rows, ordered_concat
+from reportkit.operators.summaries import attach_row, number_rows
 from reportkit.sources import load
 from reportkit.sources.tables import literal_rows
 
@@ -125,15 +125,19 @@ def finance_staff(org: DataFrame) -> DataFrame:
 
 
 def responsible_lists(org: DataFrame) -> DataFrame:
-    """Per enterprise key: shown enterprise, and the escaped ordered list of staff (may be NULL)."""
+    """Per enterprise key: shown enterprise, and the escaped ordered list of staff (may be NULL).
+
+    One aggregation per enterprise builds the list; items with a NULL part are
+    dropped from the list but the enterprise keeps its row.
+    """
     staff = finance_staff(org).where(F.col("enterprise").isNotNull())
-    items = staff.select(
-        text_key("enterprise").alias("_ek"), "enterprise",
-        F.concat("person_name", F.lit(" ("), "path", F.lit(")")).alias("item"),
-        text_key("person_name").alias("_o1"), text_key("path").alias("_o2"))
-    lists = ordered_concat(items, ["_ek"], "item", ["_o1", "_o2", "item"], LIST_SEPARATOR, "list")
-    shown = items.groupBy("_ek").agg(F.min("enterprise").alias("enterprise"))
-    return shown.join(lists, "_ek").select("_ek", "enterprise", xml_escape("list").alias("list"))
+    item = F.concat("person_name", F.lit(" ("), "path", F.lit(")"))
+    keyed = F.struct(text_key("person_name").alias("_o1"), text_key("path").alias("_o2"), item.alias("item"))
+    grouped = staff.groupBy(text_key("enterprise").alias("_ek")).agg(
+        F.min("enterprise").alias("enterprise"), F.array_sort(F.collect_list(keyed)).alias("_items"))
+    kept = F.filter("_items", lambda x: x["item"].isNotNull())
+    joined = F.when(F.size(kept) > 0, F.array_join(F.transform(kept, lambda x: x["item"]), LIST_SEPARATOR))
+    return grouped.select("_ek", "enterprise", xml_escape(joined).alias("list"))
 
 
 # 5. Grades --------------------------------------------------------------------------

@@ -5,7 +5,7 @@ A sign-off row pairs an approvals row with a specialist position of the same log
 login holding two positions gives two rows) and with a confirmed, indexed document.
 ``cnt`` marks one row per document and ``cnt2`` one row per approver name; both are
 found by aggregates joined back instead of windows, so a specialist who signs a third
-of all documents is never sorted in one task. Totals are aggregates broadcast back.
+of all documents is never sorted in one task. Totals are aggregates joined back.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from reportkit.functions.periods import Period, month_start, previous_month
 from reportkit.functions.text import described_link, document_link, text_in, text_key
-from reportkit.operators.summaries import attach_row, flag_first, group_total, placeholder_if_empty
+from reportkit.operators.dedup import null_safe_join
+from reportkit.operators.summaries import attach_row, placeholder_if_empty
+from reportkit.session import checkpoint_dir
 from reportkit.sources import load
 
 # Organisation paths of access-specialist positions.
@@ -82,18 +84,32 @@ def signoff_pairs(org: DataFrame, index: DataFrame, projects: DataFrame, approva
         "link1", "registration_number", F.col("confirmed_at").alias("statconfirmdate"))
 
 
-def credited_rows(pairs: DataFrame) -> DataFrame:
-    """Add ``cnt`` (one row per document), ``cnt2`` (one per name) and ``approver_total``."""
-    flagged = flag_first(pairs, ["_pk"], [text_key("fio"), "fio", "visa_id", "_unit"], "cnt")
-    flagged = flag_first(flagged, ["fio"], ["_pk", "visa_id", "_unit"], "cnt2")
-    return group_total(flagged, ["fio"], "cnt", "approver_total")
-
-
 def approver_productivity(pairs: DataFrame) -> DataFrame:
-    """The productivity report: credited rows with totals, or one placeholder row."""
-    rows = credited_rows(pairs)
-    grand = rows.agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("grand_total"))
-    detail = attach_row(rows, grand).select(*REPORT_COLUMNS)
+    """The productivity report: credited rows with totals, or one placeholder row.
+
+    The pairs are written once to the shared checkpoint folder, because four
+    aggregates read them: the first row per document (``cnt``), the first row per
+    name (``cnt2``), documents credited per name (``approver_total``) and the
+    number of documents (``grand_total``). Each aggregate is joined back on its key.
+    """
+    checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.withColumn("_fio_key", text_key("fio")).checkpoint(eager=True)
+    row_by_name = F.struct("_fio_key", "fio", "visa_id", "_unit")
+    row_by_project = F.struct("_pk", "visa_id", "_unit")
+    first_per_project = pairs.groupBy("_pk").agg(F.min(row_by_name).alias("_first"))
+    credited = first_per_project.select("_first.fio")
+    per_name = credited.groupBy("fio").agg(F.count(F.lit(1)).cast("long").alias("approver_total"))
+    first_per_name = pairs.groupBy("fio").agg(F.min(row_by_project).alias("_first2"))
+    grand = first_per_project.agg(F.count(F.lit(1)).cast("long").alias("grand_total"))
+    rows = (pairs.join(first_per_project, "_pk")
+            .transform(lambda d: null_safe_join(d, first_per_name, ["fio"]))
+            .transform(lambda d: null_safe_join(d, per_name, ["fio"], "left")))
+    detail = attach_row(rows, grand).select(
+        "fio", "link_plus_fio",
+        (row_by_name == F.col("_first")).cast("int").alias("cnt"),
+        (row_by_project == F.col("_first2")).cast("int").alias("cnt2"),
+        "link1", "registration_number", "statconfirmdate",
+        F.coalesce("approver_total", F.lit(0)).cast("long").alias("approver_total"), "grand_total")
     return placeholder_if_empty(detail, {"fio": NO_DOCUMENTS, "cnt": 0, "cnt2": 0, "approver_total": 0,
                                          "grand_total": 0})
 
