@@ -79,9 +79,11 @@ def naive_bayes_predict(model: NaiveBayesModel, rows: DataFrame, row_id: str, fe
                     F.col("_best.matched").alias("matched_features")))
 
 
-def shrunk_rate(successes: Column, trials: Column, prior_rate: Column, strength: float) -> Column:
-    """(successes + strength * prior_rate) / (trials + strength)."""
-    return (successes + F.lit(strength) * prior_rate) / (trials + F.lit(strength))
+def shrunk_rate(successes: Column, trials: Column, prior_rate: Column, strength: float,
+                strength_col: Column | None = None) -> Column:
+    """(successes + k * prior_rate) / (trials + k), with k = ``strength_col`` or ``strength``."""
+    k = strength_col if strength_col is not None else F.lit(strength)
+    return (successes + k * prior_rate) / (trials + k)
 
 
 def robust_baseline(points: DataFrame, series: list[str], value: str, accuracy: int = 10_000) -> DataFrame:

@@ -61,27 +61,68 @@ def yearly_outcomes(grades: DataFrame) -> DataFrame:
             .withColumn("violated", (F.col("best_type") > 0).cast("int")))
 
 
-def risk_scores(outcomes: DataFrame, entity_strength: float = 2.0, enterprise_strength: float = 5.0) -> DataFrame:
+# Candidate pseudo-counts for the entity and enterprise levels; the pair that best
+# predicts later years from earlier ones is used.
+ENTITY_STRENGTHS = (0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 64.0, 1e6)
+ENTERPRISE_STRENGTHS = (1.0, 5.0, 20.0, 100.0, 1e6)
+
+
+def _scored(history: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per (entity, strength pair): risk from ``history``, plus the entity's stats."""
+    overall = history.agg((F.sum("violated") / F.count(F.lit(1))).alias("_global"))
+    ent = (history.groupBy("enterprise").agg(F.sum("violated").alias("_ev"), F.count(F.lit(1)).alias("_en"))
+           .crossJoin(F.broadcast(overall)).crossJoin(F.broadcast(grid))
+           .select("enterprise", "s_entity", "s_enterprise",
+                   shrunk_rate(F.col("_ev"), F.col("_en"), F.col("_global"), 0.0, F.col("s_enterprise"))
+                   .alias("enterprise_rate")))
+    last = (history.groupBy("entity_id")
+            .agg(F.max_by("best_type", "period_year").alias("last_type"), F.max("period_year").alias("last_year"),
+                 F.count(F.lit(1)).alias("years_observed"), F.sum("violated").alias("past_violations"),
+                 F.min("enterprise").alias("enterprise")))
+    scored = (last.crossJoin(F.broadcast(grid)).crossJoin(F.broadcast(overall))
+              .join(ent, ["enterprise", "s_entity", "s_enterprise"], "left"))
+    prior = F.coalesce(F.col("enterprise_rate"), F.col("_global"))
+    return scored.withColumn("risk", shrunk_rate(F.col("past_violations"), F.col("years_observed"), prior, 0.0,
+                                                 F.col("s_entity")))
+
+
+def strength_grid(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([(a, b) for a in ENTITY_STRENGTHS for b in ENTERPRISE_STRENGTHS],
+                                 "s_entity double, s_enterprise double")
+
+
+def choose_strengths(outcomes: DataFrame) -> tuple[float, float]:
+    """The strength pair with the least Brier score predicting each later year from earlier ones."""
+    spark = outcomes.sparkSession
+    grid = strength_grid(spark)
+    years = sorted(r[0] for r in outcomes.select("period_year").distinct().collect())
+    losses = None
+    for year in years[1:]:
+        scored = _scored(outcomes.where(F.col("period_year") < year), grid)
+        target = outcomes.where(F.col("period_year") == year).select("entity_id", "violated")
+        loss = (scored.join(target, "entity_id")
+                .groupBy("s_entity", "s_enterprise")
+                .agg(F.sum((F.col("risk") - F.col("violated")) ** 2).alias("sq"), F.count(F.lit(1)).alias("n")))
+        losses = loss if losses is None else losses.unionByName(loss)
+    if losses is None:
+        return 2.0, 5.0
+    best = (losses.groupBy("s_entity", "s_enterprise").agg((F.sum("sq") / F.sum("n")).alias("brier"))
+            .orderBy("brier", F.col("s_entity").desc(), F.col("s_enterprise").desc()).first())
+    return best["s_entity"], best["s_enterprise"]
+
+
+def risk_scores(outcomes: DataFrame, strengths: tuple[float, float] | None = None) -> DataFrame:
     """Risk that an entity's next statement is missing, unconfirmed or late.
 
     The entity's past violation rate is shrunk towards its enterprise's rate, which
-    is shrunk towards the overall rate, so an entity with one year of history leans
-    on its enterprise and a long clean record earns a low score.
+    is shrunk towards the overall rate. The two pseudo-counts are learned: those that
+    best predict each later year of the history from the years before it.
     """
-    overall = outcomes.agg((F.sum("violated") / F.count(F.lit(1))).alias("_global"))
-    ent = (outcomes.groupBy("enterprise").agg(F.sum("violated").alias("_ev"), F.count(F.lit(1)).alias("_en"))
-           .crossJoin(F.broadcast(overall))
-           .select("enterprise", shrunk_rate(F.col("_ev"), F.col("_en"), F.col("_global"),
-                                             enterprise_strength).alias("enterprise_rate")))
-    last = (outcomes.groupBy("entity_id")
-            .agg(F.max_by("best_type", "period_year").alias("last_type"),
-                 F.max("period_year").alias("last_year"),
-                 F.count(F.lit(1)).alias("years_observed"), F.sum("violated").alias("past_violations"),
-                 F.min("enterprise").alias("enterprise")))
-    scored = last.join(ent, "enterprise", "left").crossJoin(F.broadcast(overall))
-    prior = F.coalesce(F.col("enterprise_rate"), F.col("_global"))
-    risk = shrunk_rate(F.col("past_violations"), F.col("years_observed"), prior, entity_strength)
-    return scored.select(
+    s_entity, s_enterprise = strengths or choose_strengths(outcomes)
+    grid = outcomes.sparkSession.createDataFrame([(float(s_entity), float(s_enterprise))],
+                                                 "s_entity double, s_enterprise double")
+    risk = F.col("risk")
+    return _scored(outcomes, grid).select(
         "entity_id", "enterprise", "years_observed", "past_violations", "last_year",
         F.col("last_type").cast("int").alias("last_type"), risk.alias("risk"),
         F.when(risk >= 2 / 3, "high").when(risk >= 1 / 3, "medium").otherwise("low").alias("risk_band"))
