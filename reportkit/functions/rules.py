@@ -69,12 +69,16 @@ def sentinel_to_null(c: ColumnLike, sentinel: str = "1900-01-01 00:00:00") -> Co
 ON_TIME, MISSING, UNCONFIRMED, LATE = 0, 1, 2, 3
 
 
-def deadline_status(doc_id: ColumnLike, confirmed: ColumnLike, deadline: dt.date) -> Column:
-    """1 no document, 2 not confirmed, 3 confirmed after the deadline day, 0 on time."""
+def deadline_status(doc_id: ColumnLike, confirmed: ColumnLike, deadline: dt.date | Column) -> Column:
+    """1 no document, 2 not confirmed, 3 confirmed after the deadline day, 0 on time.
+
+    Any time on the deadline day is on time. ``deadline`` is a date or a date column.
+    """
     confirmed = col(confirmed)
+    due = deadline if isinstance(deadline, Column) else date_literal(deadline)
     return (F.when(col(doc_id).isNull(), F.lit(MISSING))
             .when(confirmed.isNull(), F.lit(UNCONFIRMED))
-            .when(F.to_date(confirmed) > date_literal(deadline), F.lit(LATE))
+            .when(F.to_date(confirmed) > due, F.lit(LATE))
             .otherwise(F.lit(ON_TIME)))
 
 

@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reportkit.functions.periods import AnnualDeadline, annual_deadline, date_literal, ts_literal
-from reportkit.functions.rules import LATE, MISSING, ON_TIME, UNCONFIRMED, sentinel_to_null, severity
+from reportkit.functions.rules import (
+    LATE, MISSING, ON_TIME, UNCONFIRMED, deadline_status, sentinel_to_null, severity,
+)
 from reportkit.functions.text import (
     document_link, full_name, html_anchor, not_blank, path_with_backslashes, text_eq, text_key,
     text_not_in, xml_escape,
@@ -167,10 +169,7 @@ def graded_pairs(entities: DataFrame, filings: DataFrame, org: DataFrame,
 
     deadline = deadline_for_year(F.col("period_year"))
     confirmed = F.col("confirmed_at")
-    status = (F.when(F.col("filing_id").isNull(), F.lit(MISSING))
-              .when(confirmed.isNull(), F.lit(UNCONFIRMED))
-              .when(F.to_date(confirmed) > deadline, F.lit(LATE))
-              .otherwise(F.lit(ON_TIME)))
+    status = deadline_status("filing_id", confirmed, deadline)
     return joined.select(
         html_anchor("_elink", "full_name").alias("name_jur"),
         F.col("enterprise").alias("predpr"),
