@@ -62,15 +62,13 @@ def activation_counts_daily(spark: SparkSession, landing_dir: str, cards: DataFr
     labels = cards.select(text_key("card_id").alias("_card"),
                           decode_labels("type_code", TYPE_LABELS, MISSING_TYPE_LABEL).alias("type_label"))
     joined = once.withColumn("_card", text_key("card_id")).join(labels, "_card")
-    counts = joined.groupBy(F.window("_ts", "1 day").alias("w"), "type_label").agg(
+    # Days come from the local timestamp itself, so they do not depend on the session
+    # time zone; the counts state holds one row per (day, label).
+    counts = joined.groupBy(F.to_date("created_at").alias("day"), "type_label").agg(
         F.count(F.lit(1)).alias("activations"))
     out = f"{state_dir}/daily_counts"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.to_date(F.col("w.start")).alias("day"), "type_label", "activations")
-        write_changelog(rows, out, batch_id)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write_changelog(batch, out, batch_id))
     run_until_caught_up(start(writer, f"{state_dir}/checkpoints/daily"))
     current = changelog_current(spark, out, ["day", "type_label"])
     if current is None:
