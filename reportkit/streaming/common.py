@@ -19,9 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reportkit.sources import SCHEMAS
 from reportkit.sources.sinks import read_table
 
-# Keyed state lives in RocksDB, off the JVM heap, so per-key state can outgrow memory.
-STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_feed(spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int | None = None
               ) -> DataFrame:
