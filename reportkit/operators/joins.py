@@ -38,8 +38,7 @@ def containment_join(haystacks: DataFrame, haystack_col: str, needles: DataFrame
     cut = (hs.join(F.broadcast(lengths), F.length("_hay") >= F.col("_nlen"))
            .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_hay") - F.col("_nlen") + 1)))
            .withColumn("_needle", F.substring(F.col("_hay"), F.col("_pos"), F.col("_nlen")))
-           .drop("_pos", "_hay")
-           .dropDuplicates([*haystack_keys, "_needle"]))
+           .drop("_pos", "_hay"))
     pairs = cut.join(nd.drop("_nlen"), ["_needle"], "inner")
     return pairs.drop("_needle", "_nlen").dropDuplicates([*haystack_keys, *needle_keys])
 

@@ -21,7 +21,7 @@ from reportkit.functions.periods import Period, month_start
 from reportkit.functions.rules import decode_labels
 from reportkit.functions.text import described_link, is_blank, text_in, text_key, upper_key
 from reportkit.operators.dedup import any_per_key
-from reportkit.operators.summaries import placeholder_if_empty
+from reportkit.operators.summaries import placeholder_if_empty, repeated_keys
 from reportkit.sources import load
 
 ACTIVE = 20          # status "active": the card was activated
@@ -58,8 +58,8 @@ def repeated_cards(events: DataFrame, key, by_month: bool = False) -> DataFrame:
     """Card keys (and months) with more than one distinct activation event."""
     keys = [key.alias("_card")] + ([month_start("created_at").alias("_month")] if by_month else [])
     acts = events.where(F.col("status_code") == ACTIVE).select(*keys, "event_id")
-    grouped = acts.groupBy(*[k for k in ["_card", "_month"] if k in acts.columns])
-    return grouped.agg(F.count_distinct("event_id").alias("activations")).where(F.col("activations") > 1)
+    return repeated_keys(acts, [c for c in ["_card", "_month"] if c in acts.columns], distinct_col="event_id",
+                         min_count=2, count_name="activations")
 
 
 def access_update_rows(events: DataFrame, cards: DataFrame, period: Period | None,

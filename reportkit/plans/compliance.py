@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reportkit.functions.periods import AnnualDeadline, annual_deadline, date_literal, ts_literal
+from reportkit.functions.periods import AnnualDeadline, annual_deadline, date_literal, on_day, ts_literal
 from reportkit.functions.rules import (
     LATE, MISSING, ON_TIME, UNCONFIRMED, deadline_status, sentinel_to_null, severity,
 )
@@ -80,9 +80,7 @@ def reserve_filings(filings: DataFrame, parties: DataFrame, period_days: Sequenc
     """
     on_any_day = None
     for day in period_days:
-        start = dt.datetime(day.year, day.month, day.day)
-        cond = (F.col("period_date") >= ts_literal(start)) & (
-            F.col("period_date") < ts_literal(start + dt.timedelta(days=1)))
+        cond = on_day("period_date", day)
         on_any_day = cond if on_any_day is None else on_any_day | cond
     f = filings.where(on_any_day & not_blank("filing_id") & text_eq("doc_type", RESERVE_DOC_TYPE))
     f = f.select(
