@@ -138,6 +138,20 @@ def access_update_actor_counts(spark: SparkSession, source_dir: str,
         F.count(F.lit(1)).alias("total"))
 
 
+def access_update_actor_months(spark: SparkSession, source_dir: str,
+                               history: Period = Period.of("2023-01-01", "2025-07-01")) -> DataFrame:
+    """Per month and person: activations and put-in-force events kept by the monthly rule.
+
+    The workload behind the access-update report, month by month; NULL and '' actors
+    are separate groups.
+    """
+    rows = access_update_rows(load(spark, source_dir, "status_events"),
+                              load(spark, source_dir, "resource_cards"), history, by_month=True)
+    return rows.groupBy("month", "actor_name").agg(
+        F.count_if(F.col("status_code") == ACTIVE).alias("activations"),
+        F.count_if(F.col("status_code") == PUT_IN_FORCE).alias("reactivations"))
+
+
 def _card_events(events: DataFrame, period: Period) -> DataFrame:
     ev = period_events(events.where(~is_blank("card_id")), period)
     return ev.withColumn("card", upper_key("card_id"))
@@ -237,6 +251,31 @@ SELECT month, type_label,
 FROM detail GROUP BY 1, 2
 """
 
+ACCESS_UPDATE_ACTOR_MONTHS_SQL = """
+WITH ev AS (
+    SELECT DISTINCT ON (event_id) event_id, card_id, status_code, created_at, actor_name,
+           CAST(date_trunc('month', created_at) AS DATE) AS month
+    FROM status_events
+    WHERE status_code IN (20, 190)
+      AND created_at >= TIMESTAMP '2023-01-01' AND created_at < TIMESTAMP '2025-07-01'
+),
+rep AS (
+    SELECT lower(rtrim(card_id, ' ')) AS ck, month FROM ev WHERE status_code = 20
+    GROUP BY 1, 2 HAVING count(DISTINCT event_id) > 1
+),
+detail AS (
+    SELECT e.month, e.status_code, e.actor_name
+    FROM ev e JOIN resource_cards c ON lower(rtrim(c.card_id, ' ')) = lower(rtrim(e.card_id, ' '))
+    LEFT JOIN rep r ON r.ck = lower(rtrim(e.card_id, ' ')) AND r.month = e.month
+    WHERE e.status_code = 20
+       OR (e.status_code = 190 AND r.ck IS NOT NULL AND lower(rtrim(c.type_code, ' ')) IN ('1', '2'))
+)
+SELECT month, actor_name,
+       CAST(count(*) FILTER (WHERE status_code = 20) AS BIGINT) AS activations,
+       CAST(count(*) FILTER (WHERE status_code = 190) AS BIGINT) AS reactivations
+FROM detail GROUP BY 1, 2
+"""
+
 _CARD_EVENTS_SQL = """
 WITH ev AS (
     SELECT DISTINCT ON (event_id) event_id, upper(rtrim(card_id, ' ')) AS card, status_code, created_at

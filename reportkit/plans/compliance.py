@@ -180,7 +180,8 @@ def graded_pairs(entities: DataFrame, filings: DataFrame, org: DataFrame,
         F.coalesce(F.date_format(confirmed, "dd.MM.yyyy"), F.lit(NO_DATA)).alias("stat_confirm_date"),
         status.cast("int").alias("type"),
         severity(status).alias("rank"),
-        "period_year", "entity_id", "filing_id", text_key("full_name").alias("_name_key"))
+        "period_year", "entity_id", "filing_id", text_key("full_name").alias("_name_key"),
+        F.col("confirmed_at").alias("_confirmed_at"))
 
 
 def grades_for(spark: SparkSession, source_dir: str, as_of_dates: Sequence) -> DataFrame:
@@ -275,6 +276,23 @@ def deadline_compliance_by_year(spark: SparkSession, source_dir: str, as_of_date
         F.count(F.lit(1)).alias("rows"))
 
 
+def enterprise_confirmation_delays(spark: SparkSession, source_dir: str, as_of_dates=YEARLY_AS_OF,
+                                   accuracy: int = 10_000) -> DataFrame:
+    """Per enterprise and reporting year: matched statements, how many were confirmed and
+    late, and the median days from 31 December to confirmation.
+
+    Shows which enterprises drift towards the deadline before they start missing it.
+    The median comes from a fixed-size quantile sketch per group.
+    """
+    g = grades_for(spark, source_dir, list(as_of_dates)).where(F.col("filing_id").isNotNull())
+    days = F.datediff(F.to_date("_confirmed_at"), F.make_date("period_year", F.lit(12), F.lit(31)))
+    return (g.groupBy("predpr", F.col("period_year").cast("int").alias("period_year"))
+            .agg(F.count(F.lit(1)).alias("statements"),
+                 F.count("_confirmed_at").alias("confirmed"),
+                 F.count_if(F.col("type") == LATE).alias("late"),
+                 F.percentile_approx(days, 0.5, accuracy).alias("median_days_to_confirm")))
+
+
 def enterprises_without_responsible(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enterprises with eligible entities but no finance staff to name."""
     e = eligible_entities(load(spark, source_dir, "legal_entities")).where(F.col("enterprise").isNotNull())

@@ -34,15 +34,29 @@ def event_time(c: str) -> F.Column:
     return F.col(c).cast("timestamp")
 
 
-def write_changelog(batch: DataFrame, path: str, batch_id: int) -> None:
-    batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+def write_changelog(batch: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write a micro-batch's changed rows under ``path/_batch=<id>`` (replacing a replay).
 
+    ``partition_by`` columns become folders inside the batch folder, so readers that
+    filter on them skip the files of other partitions.
+    """
+    writer = batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/_batch={batch_id}")
 
-def changelog_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
-    """Latest row per key over all micro-batches written to the changelog at ``path``."""
+
+def changelog_current(spark: SparkSession, path: str, keys: Sequence[str],
+                      only: DataFrame | None = None) -> DataFrame | None:
+    """Latest row per key over all micro-batches written to the changelog at ``path``.
+
+    ``only`` restricts the result to keys matching its rows (a semi join on its columns).
+    """
     log = read_table(spark, path)
     if log is None:
         return None
+    if only is not None:
+        log = log.join(only, list(only.columns), "left_semi")
     values = [c for c in log.columns if c not in keys and c != "_batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -2,8 +2,8 @@
 
 The stream aggregates at the (signer, month, document) grain in the state store and
 emits the pairs each micro-batch changed. The micro-batch then recomputes the counts
-of only the (signer, month) keys it touched, from the current pair table, and writes
-them to the counts changelog. Both writes are keyed by the micro-batch id, so a
+of only the (signer, month) keys it touched, from the current pair table (reading only
+the touched months, by partition), and writes them to the counts changelog. Both writes are keyed by the micro-batch id, so a
 replayed micro-batch rewrites the same files.
 """
 
@@ -31,13 +31,15 @@ def signoff_counts_monthly(spark: SparkSession, landing_dir: str, state_dir: str
     pair_log, count_log = f"{state_dir}/pairs", f"{state_dir}/counts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_changelog(batch, pair_log, batch_id)
+        batch = batch.persist()
+        write_changelog(batch, pair_log, batch_id, partition_by=["month"])
         touched = batch.select("signer", "month").distinct()
-        current = changelog_current(spark, pair_log, ["signer", "month", "project"])
-        counts = (current.join(touched, ["signer", "month"], "left_semi")
-                  .groupBy("signer", "month")
+        # Only the touched months' files are read (the pair log is partitioned by month).
+        current = changelog_current(spark, pair_log, ["signer", "month", "project"], only=touched)
+        counts = (current.groupBy("signer", "month")
                   .agg(F.sum("n").alias("signoffs"), F.count(F.lit(1)).alias("projects")))
         write_changelog(counts, count_log, batch_id)
+        batch.unpersist()
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(apply)
     run_until_caught_up(start(writer, f"{state_dir}/checkpoints/signoffs"))

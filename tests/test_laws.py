@@ -125,3 +125,18 @@ def test_top_signers_within_bounds(spark, tables):
     assert all(abs(got[s] - counts[s]) <= 0.001 * total for s in got)
     assert all(s in got for s, c in counts.items() if c > kth + 0.002 * total)
     assert all(counts[s] >= kth - 0.002 * total for s in got)
+
+
+def test_enterprise_delays_equal_brute_force(spark, tables):
+    grades = compliance.grades_for(spark, tables, compliance.YEARLY_AS_OF).where("filing_id IS NOT NULL").collect()
+    groups = {}
+    for g in grades:
+        groups.setdefault((g.predpr, g.period_year), []).append(g)
+    got = {(r.predpr, r.period_year): r for r in compliance.enterprise_confirmation_delays(spark, tables).collect()}
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        r = got[key]
+        days = sorted((g._confirmed_at.date() - g._confirmed_at.date().replace(year=g.period_year, month=12, day=31)).days
+                      for g in rows if g._confirmed_at is not None)
+        assert (r.statements, r.confirmed, r.late) == (len(rows), len(days), sum(1 for g in rows if g.type == 3))
+        assert r.median_days_to_confirm == (days[math.ceil(len(days) / 2) - 1] if days else None)
