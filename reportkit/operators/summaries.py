@@ -26,21 +26,21 @@ def repeated_keys(df: DataFrame, keys: Sequence[ColumnLike], distinct_col: str |
     return df.groupBy(*keys).agg(counted.alias(count_name)).where(F.col(count_name) >= min_count)
 
 
-def ordered_concat(df: DataFrame, keys: Sequence[str], value: ColumnLike,
-                   order_by: Sequence[ColumnLike], sep: str, name: str = "list") -> DataFrame:
+def ordered_concat(df: DataFrame, keys: Sequence[ColumnLike], value: ColumnLike,
+                   order_by: Sequence[ColumnLike], sep: str, name: str = "list",
+                   extra: Sequence[Column] = ()) -> DataFrame:
     """One row per key with the key's values joined by ``sep`` in ``order_by`` order.
 
-    NULL values are skipped; a key whose values are all NULL gets a NULL list. Only
-    one key's list is built in one task, and the list is the result itself.
+    NULL values are left out; a key whose values are all NULL keeps its row with a NULL
+    list. ``extra`` aggregates are computed in the same pass. Only one key's list is
+    built in one task, and the list is the result itself.
     """
     order = [col(c) for c in order_by]
-    items = df.select(*keys, F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                                      col(value).alias("_v")).alias("_item"))
-    items = items.where(F.col("_item._v").isNotNull())
-    grouped = items.groupBy(*keys).agg(F.array_sort(F.collect_list("_item")).alias("_items"))
-    joined = grouped.select(*keys, F.array_join(F.transform("_items", lambda x: x["_v"]), sep).alias(name))
-    all_keys = df.select(*keys).distinct()
-    return null_safe_join(all_keys, joined, keys, "left")
+    item = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], col(value).alias("_v"))
+    grouped = df.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias("_items"), *extra)
+    kept = F.filter("_items", lambda x: x["_v"].isNotNull())
+    joined = F.when(F.size(kept) > 0, F.array_join(F.transform(kept, lambda x: x["_v"]), sep))
+    return grouped.withColumn(name, joined).drop("_items")
 
 
 def subtotals(df: DataFrame, dims: Sequence[str], measure: ColumnLike | None = None,

@@ -6,10 +6,10 @@ that was activated more than once in that period. The status feed repeats events
 (replays and re-deliveries), so events count once per ``event_id``.
 
 Scale notes: the period and status filters reach the parquet scan before anything
-else; repeats are counted by a map-side-combined aggregate on the card key; the
-per-card repeat flag is joined to the (one row per card) card table before the single
-large join with the events, so the events shuffle once. One card can hold a large
-share of all events; adaptive execution splits that key's partition in the join.
+else; repeats are counted by a map-side-combined aggregate on the card key; the card
+join and the repeat-flag join are both on the card key, so the events are shuffled
+once and the second join reuses that partitioning. One card can hold a large share of
+all events; adaptive execution splits that key's partition in the joins.
 """
 
 from __future__ import annotations

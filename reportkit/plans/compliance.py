@@ -36,7 +36,7 @@ from reportkit.functions.text import (
 )
 from reportkit.operators.dedup import fold_distinct
 from reportkit.operators.joins import containment_join
-from reportkit.operators.summaries import attach_row, number_rows
+from reportkit.operators.summaries import attach_row, number_rows, ordered_concat
 from reportkit.sources import load
 from reportkit.sources.tables import literal_rows
 
@@ -132,12 +132,10 @@ def responsible_lists(org: DataFrame) -> DataFrame:
     """
     staff = finance_staff(org).where(F.col("enterprise").isNotNull())
     item = F.concat("person_name", F.lit(" ("), "path", F.lit(")"))
-    keyed = F.struct(text_key("person_name").alias("_o1"), text_key("path").alias("_o2"), item.alias("item"))
-    grouped = staff.groupBy(text_key("enterprise").alias("_ek")).agg(
-        F.min("enterprise").alias("enterprise"), F.array_sort(F.collect_list(keyed)).alias("_items"))
-    kept = F.filter("_items", lambda x: x["item"].isNotNull())
-    joined = F.when(F.size(kept) > 0, F.array_join(F.transform(kept, lambda x: x["item"]), LIST_SEPARATOR))
-    return grouped.select("_ek", "enterprise", xml_escape(joined).alias("list"))
+    lists = ordered_concat(staff, [text_key("enterprise").alias("_ek")], item,
+                           [text_key("person_name"), text_key("path"), item], LIST_SEPARATOR, "list",
+                           extra=[F.min("enterprise").alias("enterprise")])
+    return lists.select("_ek", "enterprise", xml_escape("list").alias("list"))
 
 
 # 5. Grades --------------------------------------------------------------------------

@@ -45,7 +45,7 @@ def test_risk_scores_no_worse_than_constant_rate_on_the_next_year(spark):
     base = sum(r.violated for r in history.collect()) / history.count()
     brier_model = sum((scores[e] - actual[e]) ** 2 for e in common) / len(common)
     brier_const = sum((base - actual[e]) ** 2 for e in common) / len(common)
-    # The strengths are learned on 2022 -> 2023 only, then judged on 2024.
+    # The strengths are learned on 2022 -> 2023 only, then scored on 2024.
     assert brier_model <= brier_const * 1.01
 
 
