@@ -140,3 +140,18 @@ def test_enterprise_delays_equal_brute_force(spark, tables):
                       for g in rows if g._confirmed_at is not None)
         assert (r.statements, r.confirmed, r.late) == (len(rows), len(days), sum(1 for g in rows if g.type == 3))
         assert r.median_days_to_confirm == (days[math.ceil(len(days) / 2) - 1] if days else None)
+
+
+def test_partitioning_changes_no_result(spark, sf001):
+    from helpers import spark_rows
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((spark_rows(compliance.deadline_compliance_report(spark, sf001)),
+                            spark_rows(access_updates.access_updates_report(spark, sf001))))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
