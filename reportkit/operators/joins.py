@@ -3,6 +3,7 @@
 ``containment_join`` turns "needle occurs inside haystack" into an equi-join, so it
 runs as a shuffle (or broadcast) hash join instead of a nested loop over all pairs.
 ``exists_flag`` turns a correlated EXISTS into a left join against distinct keys.
+``skew_split_join`` salts the keys that hold a large share of one side.
 """
 
 from __future__ import annotations
@@ -48,3 +49,36 @@ def exists_flag(df: DataFrame, key, other: DataFrame, other_key, name: str) -> D
     keys = other.select(other_key.alias("_ek")).where(F.col("_ek").isNotNull()).distinct()
     joined = df.join(keys, key == F.col("_ek"), "left")
     return joined.withColumn(name, F.col("_ek").isNotNull()).drop("_ek")
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
+    """Keys holding more than ``fraction`` of the rows of ``df``.
+
+    At most ``1 / fraction`` keys can qualify, so the result is small by construction
+    and safe to broadcast. Counting is a map-side-combined aggregate on the keys.
+    """
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return (counts.crossJoin(F.broadcast(total))
+            .where(F.col("_rows") > F.col("_total") * F.lit(fraction)).select(*keys))
+
+
+def skew_split_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                    salt_column: str | None = None, fraction: float = 0.01, salts: int = 32) -> DataFrame:
+    """Equi-join where keys that hold a large share of ``big`` are spread over many tasks.
+
+    Rows of ``big`` whose key holds more than ``fraction`` of its rows are given a salt
+    (a hash of ``salt_column``, so a retried task salts the same rows the same way) and
+    join the rows of ``small`` for those keys copied once per salt; all other keys join
+    normally. One key holding a third of ``big`` is then handled by ``salts`` tasks
+    instead of one. ``how`` is ``inner`` or ``left`` (``big`` on the left).
+    """
+    hot = F.broadcast(hot_keys(big, keys, fraction))
+    big_hot = big.join(hot, list(keys), "left_semi")
+    big_cold = big.join(hot, list(keys), "left_anti")
+    salt_of = F.pmod(F.xxhash64(F.col(salt_column) if salt_column else F.struct(*big.columns)), F.lit(salts))
+    salted_big = big_hot.withColumn("_salt", salt_of)
+    salted_small = (small.join(hot, list(keys), "left_semi")
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    hot_part = salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")
+    return big_cold.join(small, list(keys), how).unionByName(hot_part)

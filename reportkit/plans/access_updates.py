@@ -6,10 +6,10 @@ that was activated more than once in that period. The status feed repeats events
 (replays and re-deliveries), so events count once per ``event_id``.
 
 Scale notes: the period and status filters reach the parquet scan before anything
-else; repeats are counted by a map-side-combined aggregate on the card key; the card
-join and the repeat-flag join are both on the card key, so the events are shuffled
-once and the second join reuses that partitioning. One card can hold a large share of
-all events; adaptive execution splits that key's partition in the joins.
+else; repeats are counted by a map-side-combined aggregate on the card key; the repeat
+flag is joined to the cards (both one row per card) so the events take part in one
+join. One card can hold a large share of all events, so that join salts the cards
+holding over 1% of the period's events across many tasks (``skew_split_join``).
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from reportkit.functions.periods import Period, month_start
 from reportkit.functions.rules import decode_labels
 from reportkit.functions.text import described_link, is_blank, text_in, text_key, upper_key
 from reportkit.operators.dedup import any_per_key
+from reportkit.operators.joins import skew_split_join
 from reportkit.operators.summaries import placeholder_if_empty, repeated_keys
 from reportkit.sources import load
 
@@ -78,11 +79,14 @@ def access_update_rows(events: DataFrame, cards: DataFrame, period: Period | Non
     cards_k = cards.select(
         text_key("card_id").alias("_card"), "type_code", "type_name",
         described_link("server", "replica_id", "universal_id", "name").alias("link"))
-    joined = ev.join(cards_k, "_card", "inner")
+    # One card can hold a large share of all events: its events are salted over many
+    # tasks in the card join. Per month, the repeat flag is then a less skewed key.
     if by_month:
+        joined = skew_split_join(ev, cards_k, ["_card"], "inner", salt_column="event_id")
         joined = joined.join(rep, ["_card", "_month"], "left")
     else:
-        joined = joined.join(rep, "_card", "left")
+        cards_rep = cards_k.join(rep, "_card", "left")
+        joined = skew_split_join(ev, cards_rep, ["_card"], "inner", salt_column="event_id")
     repeated = F.coalesce(F.col("_repeated"), F.lit(False))
     type_ok = F.coalesce(text_in("type_code", REACTIVATION_TYPES), F.lit(False))
     keep_active = F.col("status_code") == ACTIVE

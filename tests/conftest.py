@@ -6,20 +6,15 @@ table folders (and the ``odd`` copy with nulls and repeats).
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import data_dir
 from reportkit.session import SCALE_SETTINGS
 
 
-def data_dir(name: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, name)
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     builder = SparkSession.builder.master("local[*]").appName("reportkit-tests")

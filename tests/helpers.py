@@ -13,6 +13,11 @@ import pandas as pd
 from reportkit.sources.schemas import SOURCE_TABLES
 
 
+def data_dir(name: str) -> str:
+    """A table folder under ``TEST_DATA_DIR`` (sf0.001, sf0.01, sf0.1 or odd)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duckdb_frame(source_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in SOURCE_TABLES:

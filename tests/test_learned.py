@@ -7,7 +7,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from reportkit.functions.text import is_blank, text_key
 from reportkit.plans import compliance, learned
 from reportkit.sources import load

@@ -8,9 +8,10 @@ from collections import deque
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from helpers import spark_rows
 from reportkit.operators.dedup import earliest_per_key, fold_distinct, null_safe_join
 from reportkit.operators.graph import reachable_pairs
-from reportkit.operators.joins import containment_join, exists_flag
+from reportkit.operators.joins import containment_join, exists_flag, hot_keys, skew_split_join
 from reportkit.operators.summaries import (
     cross_tab, flag_first, group_total, number_rows, ordered_concat, placeholder_if_empty, repeated_keys,
     subtotals,
@@ -143,3 +144,15 @@ def test_reachable_pairs_equals_bfs_with_cycles(spark):
     df = spark.createDataFrame(sorted(edges), "src int, dst int")
     got = {(r.src, r.dst): r.depth for r in reachable_pairs(df).collect()}
     assert got == _bfs(edges)
+
+
+def test_skew_split_join_equals_plain_join_with_a_hot_key(spark):
+    rng = random.Random(11)
+    big_rows = [(i, "HOT" if i % 3 == 0 else rng.choice(["a", "b", "c", "d", None, "nomatch"])) for i in range(600)]
+    big = spark.createDataFrame(big_rows, "id int, k string")
+    small = spark.createDataFrame([("HOT", 1), ("a", 2), ("a", 3), ("b", 4), (None, 5)], "k string, v int")
+    assert [r.k for r in hot_keys(big, ["k"], 0.2).collect()] == ["HOT"]
+    for how in ("inner", "left"):
+        got = spark_rows(skew_split_join(big, small, ["k"], how, salt_column="id", fraction=0.2, salts=4))
+        want = spark_rows(big.join(small, ["k"], how))
+        assert got == want

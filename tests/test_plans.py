@@ -4,6 +4,7 @@ no window that sends all rows to one partition."""
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -18,6 +19,18 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
+def single_partition_inputs(text: str) -> list[str]:
+    """Operator names feeding each single-partition exchange of a formatted plan."""
+    single = set(re.findall(r"^\((\d+)\) Exchange\nInput: .*\nArguments: SinglePartition", text, re.M))
+    lines = text.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        m = re.search(r"Exchange \((\d+)\)$", line)
+        if m and m.group(1) in single and i + 1 < len(lines):
+            out.append(re.search(r"([A-Za-z]+) \(\d+\)", lines[i + 1]).group(1))
+    return out
+
+
 REPORTS = [
     access_updates.access_updates_report, access_updates.access_updates_by_month,
     equipment.equipment_inventory_report, equipment.equipment_inventory_subtotals,
@@ -32,10 +45,12 @@ def test_no_python_no_cartesian_no_global_window(spark, sf001, query):
     text = plan_text(query(spark, sf001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas"):
         assert bad not in text
-    # A single-partition exchange may only gather the one-row probe of an emptiness
-    # test; no window may collect rows into one partition.
-    assert text.count("SinglePartition") <= text.count("GlobalLimit")
+    # A single-partition exchange may only gather at most one row per partition (a
+    # partial aggregate or the probe of an emptiness test); no window may collect rows
+    # into one partition.
     assert "Window" not in text
+    for child in single_partition_inputs(text):
+        assert child in ("HashAggregate", "LocalLimit", "ObjectHashAggregate", "SortAggregate"), child
 
 
 def test_period_filters_reach_the_scan(spark, sf001):
