@@ -8,8 +8,9 @@ that was activated more than once in that period. The status feed repeats events
 Scale notes: the period and status filters reach the parquet scan before anything
 else; repeats are counted by a map-side-combined aggregate on the card key; the repeat
 flag is joined to the cards (both one row per card) so the events take part in one
-join. One card can hold a large share of all events, so that join salts the cards
-holding over 1% of the period's events across many tasks (``skew_split_join``).
+join. One card can hold a large share of all events: adaptive execution splits that
+key's partition in the join, or, with ``salt_hot_cards``, the cards holding over 1% of
+the events are salted across many tasks (``skew_split_join``).
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ MISSING_TYPE_LABEL = "Resource type tab missing"
 # Types whose put-in-force events count when the card was activated repeatedly.
 REACTIVATION_TYPES = ("1", "2")
 NO_DOCUMENTS = "No documents found"
+# With explicit salting, a card holding more than this share of the events is salted.
+HOT_CARD_SHARE = 0.01
 
 # The standing report period: 1 January 2024 up to, not including, 2 February 2024.
 REPORT_PERIOD = Period.of("2024-01-01", "2024-02-02")
@@ -64,11 +67,15 @@ def repeated_cards(events: DataFrame, key, by_month: bool = False) -> DataFrame:
 
 
 def access_update_rows(events: DataFrame, cards: DataFrame, period: Period | None,
-                       filter_all_statuses: bool = False, by_month: bool = False) -> DataFrame:
+                       filter_all_statuses: bool = False, by_month: bool = False,
+                       salt_hot_cards: bool = False) -> DataFrame:
     """Kept (event, card) rows with the event's status and the report columns.
 
     With ``by_month`` every calendar month is its own period (repeats count within the
     month) and a ``month`` column is added; ``period`` then only bounds the history.
+    A card holding a large share of the events is split across tasks in the card join
+    by adaptive execution; ``salt_hot_cards`` salts such cards explicitly instead, for
+    sessions that run without it.
     """
     ev = period_events(events, period).withColumn("_card", text_key("card_id"))
     if by_month:
@@ -79,14 +86,14 @@ def access_update_rows(events: DataFrame, cards: DataFrame, period: Period | Non
     cards_k = cards.select(
         text_key("card_id").alias("_card"), "type_code", "type_name",
         described_link("server", "replica_id", "universal_id", "name").alias("link"))
-    # One card can hold a large share of all events: its events are salted over many
-    # tasks in the card join. Per month, the repeat flag is then a less skewed key.
+    if not by_month:
+        cards_k = cards_k.join(rep, "_card", "left")
+    if salt_hot_cards:
+        joined = skew_split_join(ev, cards_k, ["_card"], "inner", salt_column="event_id", fraction=HOT_CARD_SHARE)
+    else:
+        joined = ev.join(cards_k, "_card", "inner")
     if by_month:
-        joined = skew_split_join(ev, cards_k, ["_card"], "inner", salt_column="event_id")
         joined = joined.join(rep, ["_card", "_month"], "left")
-    else:
-        cards_rep = cards_k.join(rep, "_card", "left")
-        joined = skew_split_join(ev, cards_rep, ["_card"], "inner", salt_column="event_id")
     repeated = F.coalesce(F.col("_repeated"), F.lit(False))
     type_ok = F.coalesce(text_in("type_code", REACTIVATION_TYPES), F.lit(False))
     keep_active = F.col("status_code") == ACTIVE

@@ -155,3 +155,15 @@ def test_partitioning_changes_no_result(spark, sf001):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_salting_hot_cards_changes_no_row(spark, tables):
+    from helpers import spark_rows
+    from reportkit.sources import load
+
+    events, cards = load(spark, tables, "status_events"), load(spark, tables, "resource_cards")
+    for by_month in (False, True):
+        plain = access_updates.access_update_rows(events, cards, access_updates.REPORT_PERIOD, by_month=by_month)
+        salted = access_updates.access_update_rows(events, cards, access_updates.REPORT_PERIOD, by_month=by_month,
+                                                   salt_hot_cards=True)
+        assert spark_rows(plain) == spark_rows(salted)
