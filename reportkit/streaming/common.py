@@ -62,10 +62,25 @@ def changelog_current(spark: SparkSession, path: str, keys: Sequence[str],
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def start(query_writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start(query_writer, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+          ) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets how many partitions its keyed state has.
+
+    Spark fixes the number of state partitions when a query first starts (from
+    ``spark.sql.shuffle.partitions``) and keeps it in the checkpoint, so the setting is
+    applied only while the query starts and the session setting is restored after.
+    """
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -21,7 +21,7 @@ COUNT_COLUMNS = ["signer", "month", "signoffs", "projects"]
 
 
 def signoff_counts_monthly(spark: SparkSession, landing_dir: str, state_dir: str,
-                           max_files_per_trigger: int | None = 4) -> DataFrame:
+                           max_files_per_trigger: int | None = 4, state_partitions: int | None = None) -> DataFrame:
     """Run until caught up; return (signer, month, signoffs, projects)."""
     feed = read_feed(spark, landing_dir, "approvals", max_files_per_trigger)
     pairs = (feed.where(F.col("level") == FIRST_LEVEL)
@@ -42,7 +42,7 @@ def signoff_counts_monthly(spark: SparkSession, landing_dir: str, state_dir: str
         batch.unpersist()
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(apply)
-    run_until_caught_up(start(writer, f"{state_dir}/checkpoints/signoffs"))
+    run_until_caught_up(start(writer, f"{state_dir}/checkpoints/signoffs", state_partitions=state_partitions))
     current = changelog_current(spark, count_log, ["signer", "month"])
     if current is None:
         return spark.createDataFrame([], "signer string, month date, signoffs bigint, projects bigint")

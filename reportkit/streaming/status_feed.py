@@ -52,7 +52,7 @@ def dedup_status_events(spark: SparkSession, landing_dir: str, state_dir: str,
 
 
 def activation_counts_daily(spark: SparkSession, landing_dir: str, cards: DataFrame, state_dir: str,
-                            max_files_per_trigger: int | None = 4) -> DataFrame:
+                            max_files_per_trigger: int | None = 4, state_partitions: int | None = None) -> DataFrame:
     """Daily activation counts per resource type, updated as the feed arrives."""
     feed = read_feed(spark, landing_dir, "status_events", max_files_per_trigger)
     once = (feed.where(F.col("status_code") == ACTIVE)
@@ -69,7 +69,7 @@ def activation_counts_daily(spark: SparkSession, landing_dir: str, cards: DataFr
     out = f"{state_dir}/daily_counts"
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_changelog(batch, out, batch_id))
-    run_until_caught_up(start(writer, f"{state_dir}/checkpoints/daily"))
+    run_until_caught_up(start(writer, f"{state_dir}/checkpoints/daily", state_partitions=state_partitions))
     current = changelog_current(spark, out, ["day", "type_label"])
     if current is None:
         return spark.createDataFrame([], "day date, type_label string, activations bigint")
@@ -116,7 +116,7 @@ def _two_earliest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
 
 
 def repeat_activation_alerts(spark: SparkSession, landing_dir: str, state_dir: str,
-                             max_files_per_trigger: int | None = 4) -> DataFrame:
+                             max_files_per_trigger: int | None = 4, state_partitions: int | None = None) -> DataFrame:
     """Alerts at each card's second activation in a month; revised by late events."""
     feed = read_feed(spark, landing_dir, "status_events", max_files_per_trigger)
     acts = (feed.where((F.col("status_code") == ACTIVE) & ~is_blank("card_id"))
@@ -127,6 +127,6 @@ def repeat_activation_alerts(spark: SparkSession, landing_dir: str, state_dir: s
     out = f"{state_dir}/alerts"
     writer = alerts.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_changelog(batch, out, batch_id))
-    run_until_caught_up(start(writer, f"{state_dir}/checkpoints/alerts"))
+    run_until_caught_up(start(writer, f"{state_dir}/checkpoints/alerts", state_partitions=state_partitions))
     current = changelog_current(spark, out, ["card", "month"])
     return current if current is not None else spark.createDataFrame([], ALERT_SCHEMA)
