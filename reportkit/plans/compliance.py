@@ -291,6 +291,18 @@ def enterprise_confirmation_delays(spark: SparkSession, source_dir: str, as_of_d
                  F.percentile_approx(days, 0.5, accuracy).alias("median_days_to_confirm")))
 
 
+def compliance_responsible_coverage(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per enterprise: missing statements, how many name a responsible list, and how many
+    people that list holds, to find enterprises that rely on one person.
+    """
+    g = grades_for(spark, source_dir, [as_of]).where(F.col("type") == MISSING)
+    per = g.groupBy("predpr").agg(F.count(F.lit(1)).alias("missing"),
+                                  F.count("rc").alias("missing_with_list"),
+                                  F.max(F.size(F.split("rc", LIST_SEPARATOR))).alias("_people"))
+    return per.select("predpr", "missing", "missing_with_list",
+                      F.when(F.col("missing_with_list") > 0, F.col("_people")).cast("int").alias("people_listed"))
+
+
 def enterprises_without_responsible(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enterprises with eligible entities but no finance staff to name."""
     e = eligible_entities(load(spark, source_dir, "legal_entities")).where(F.col("enterprise").isNotNull())
@@ -489,6 +501,10 @@ FROM graded GROUP BY predpr"""
 DEADLINE_COMPLIANCE_BY_YEAR_SQL = _compliance_ctes([2022, 2023, 2024]) + """
 SELECT CAST(period_year AS INTEGER) AS period_year, type, CAST(count(*) AS BIGINT) AS rows
 FROM graded GROUP BY 1, 2"""
+COMPLIANCE_RESPONSIBLE_COVERAGE_SQL = _compliance_ctes([2024]) + """
+SELECT predpr, CAST(count(*) AS BIGINT) AS missing, CAST(count(rc) AS BIGINT) AS missing_with_list,
+       CAST(max(CASE WHEN rc IS NOT NULL THEN len(string_split(rc, ',' || chr(10))) END) AS INTEGER) AS people_listed
+FROM graded WHERE type = 1 GROUP BY predpr"""
 ENTERPRISES_WITHOUT_RESPONSIBLE_SQL = _compliance_ctes([2024]) + f"""
 SELECT min(enterprise) AS enterprise, CAST(count(DISTINCT entity_id) AS BIGINT) AS entities
 FROM eligible e WHERE enterprise IS NOT NULL
