@@ -202,6 +202,26 @@ def missing_project_index_entries(spark: SparkSession, source_dir: str) -> DataF
         "id", "project_id", "doc_type", "confirmed_at")
 
 
+def approval_turnaround_by_kind(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per document kind and month of confirmation: confirmed documents with a level-1
+    sign-off, and the median hours from the first level-1 sign-off to confirmation.
+
+    Kinds compare ignoring case and trailing spaces and show their least spelling. The
+    first sign-off per document is a map-side-combined minimum; the median comes from a
+    fixed-size quantile sketch per group.
+    """
+    first = (load(spark, source_dir, "approvals").where(F.col("level") == FIRST_LEVEL)
+             .groupBy(text_key("project_id").alias("_pk")).agg(F.min("created_at").alias("_first")))
+    docs = (load(spark, source_dir, "projects").where(F.col("confirmed_at").isNotNull())
+            .select(text_key("project_id").alias("_pk"), "doc_type", "confirmed_at"))
+    joined = docs.join(first, "_pk")
+    hours = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("confirmed_at")) / F.lit(3_600_000_000.0)
+    return (joined.groupBy(text_key("doc_type").alias("_kind"), month_start("confirmed_at").alias("month"))
+            .agg(F.min("doc_type").alias("doc_type"), F.count(F.lit(1)).alias("documents"),
+                 F.percentile_approx(hours, 0.5, accuracy).alias("median_hours"))
+            .select("doc_type", "month", "documents", "median_hours"))
+
+
 def approx_top_signers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` signers with the most level-1 sign-offs, with their counts.
 

@@ -167,3 +167,27 @@ def test_salting_hot_cards_changes_no_row(spark, tables):
         salted = access_updates.access_update_rows(events, cards, access_updates.REPORT_PERIOD, by_month=by_month,
                                                    salt_hot_cards=True)
         assert spark_rows(plain) == spark_rows(salted)
+
+
+def test_turnaround_medians_equal_brute_force(spark, tables):
+    from reportkit.sources import load
+
+    first = {}
+    for r in load(spark, tables, "approvals").where("level = 1").select("project_id", "created_at").collect():
+        k = r.project_id.rstrip(" ").lower()
+        first[k] = min(first.get(k, r.created_at), r.created_at)
+    groups = {}
+    for p in load(spark, tables, "projects").where("confirmed_at IS NOT NULL").collect():
+        k = p.project_id.rstrip(" ").lower()
+        if k in first:
+            kind = p.doc_type.rstrip(" ").lower() if p.doc_type is not None else None
+            month = p.confirmed_at.date().replace(day=1)
+            hours = (p.confirmed_at - first[k]).total_seconds() / 3600
+            groups.setdefault((kind, month), []).append(hours)
+    got = {((r.doc_type.rstrip(" ").lower() if r.doc_type is not None else None), r.month): r
+           for r in productivity.approval_turnaround_by_kind(spark, tables).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        assert got[key].documents == len(values)
+        assert math.isclose(got[key].median_hours, values[math.ceil(len(values) / 2) - 1], abs_tol=1e-6)
