@@ -8,11 +8,13 @@
   with a watermark long enough for the latest arrivals, kept in the state store.
 * ``repeat_activation_alerts``: one alert per (card, month) at its second activation,
   revised when a late event changes which activation is second. The per-key state
-  is the two earliest activations, so a hot card costs no more state than any other.
+  is the two earliest activations, so a hot card costs no more state than any other,
+  and it is dropped once the watermark passes the month's end by the allowed lateness.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,6 +34,7 @@ from reportkit.streaming.common import (
 
 # How late events and re-deliveries may arrive, plus a day of margin for the watermark.
 MAX_LATENESS = "46 days"
+LATENESS = dt.timedelta(days=46)
 
 
 def dedup_status_events(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -93,6 +96,11 @@ def _two_earliest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
     already kept has the same pair and is ignored; one not kept sorts after the
     second, so it can never displace it. Chunks are folded one at a time.
     """
+    if state.hasTimedOut:
+        # The watermark has passed the month's end by the allowed lateness: no event of
+        # this month can still arrive, so its state is dropped.
+        state.remove()
+        return
     kept: list[tuple] = []
     if state.exists:
         t1, e1, t2, e2 = state.get
@@ -110,6 +118,10 @@ def _two_earliest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
                 break
     padded = kept + [(None, None)] * (2 - len(kept))
     state.update((padded[0][0], padded[0][1], padded[1][0], padded[1][1]))
+    month = key[1]
+    month_end = dt.datetime(month.year + (month.month == 12), month.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    expire_ms = int((month_end + LATENESS).timestamp() * 1000)
+    state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
     after = kept[1] if len(kept) > 1 else None
     if after is not None and after != before:
         yield pd.DataFrame({"card": [key[0]], "month": [key[1]], "second_activation_at": [after[0]]})
@@ -120,10 +132,12 @@ def repeat_activation_alerts(spark: SparkSession, landing_dir: str, state_dir: s
     """Alerts at each card's second activation in a month; revised by late events."""
     feed = read_feed(spark, landing_dir, "status_events", max_files_per_trigger)
     acts = (feed.where((F.col("status_code") == ACTIVE) & ~is_blank("card_id"))
+            .withColumn("_ts", event_time("created_at"))
+            .withWatermark("_ts", MAX_LATENESS)
             .select(upper_key("card_id").alias("card"), F.trunc(F.to_date("created_at"), "month").alias("month"),
-                    "created_at", "event_id"))
+                    "created_at", "event_id", "_ts"))
     alerts = acts.groupBy("card", "month").applyInPandasWithState(
-        _two_earliest, ALERT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        _two_earliest, ALERT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
     out = f"{state_dir}/alerts"
     writer = alerts.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_changelog(batch, out, batch_id))
