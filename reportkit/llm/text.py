@@ -122,6 +122,30 @@ def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.concatenate([[0], np.cumsum([len(t) for t in decoded])]).astype(np.int64)
 
 
+def _plain_letters() -> np.ndarray:
+    """Lower-case forms of the Latin code points, and a space for every ASCII white space."""
+    lower = [chr(code).lower() for code in range(0x250)]
+    table = np.array([ord(low) if len(low) == 1 else code for code, low in enumerate(lower)], np.uint32)
+    table[[9, 10, 11, 12, 13]] = 32
+    return table
+
+
+_PLAIN = _plain_letters()
+
+
+def plain_characters(texts: pa.Array, collapse: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """As `characters`, with Latin letters in lower case and white space as spaces; `collapse` leaves one of several."""
+    codes, offsets = characters(texts)
+    latin = codes < len(_PLAIN)
+    codes = np.where(latin, _PLAIN[np.where(latin, codes, 0)], codes)
+    if not collapse:
+        return codes, offsets
+    kept = np.ones(len(codes), bool)
+    kept[1:] = (codes[1:] != 32) | (codes[:-1] != 32)
+    kept[offsets[:-1][offsets[:-1] < len(codes)]] = True
+    return codes[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+
 def ngram_hashes(codes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of `size` characters inside one text, and the character it starts at."""
     values = mix(codes.astype(np.uint64) + _MULTIPLIER)

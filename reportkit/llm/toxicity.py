@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reportkit.llm.columns import free_name, with_text_struct
 from reportkit.llm.labelled import held_out, training_texts
-from reportkit.llm.text import characters, ngram_hashes
+from reportkit.llm.text import ngram_hashes, plain_characters
 
 NGRAM_SIZES = (4, 5, 6)
 #: Labelled texts used for training at most, and n-grams that the model keeps.
@@ -25,18 +25,10 @@ KEPT_NGRAMS = 4096
 #: A document counts as toxic from this score on.
 TOXIC_FROM = 0.5
 
-_PLAIN = np.arange(0x250, dtype=np.uint32)
-for _code in range(0x250):
-    _low = chr(_code).lower()
-    _PLAIN[_code] = ord(_low) if len(_low) == 1 else _code
-_PLAIN[[9, 10, 11, 12, 13]] = 32
-
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all character n-grams, Latin letters in lower case and white space alike, and their texts."""
-    codes, offsets = characters(texts)
-    low = codes < len(_PLAIN)
-    codes = np.where(low, _PLAIN[np.where(low, codes, 0)], codes)
+    codes, offsets = plain_characters(texts)
     text_of = np.repeat(np.arange(len(texts)), np.diff(offsets))
     found = [ngram_hashes(codes, offsets, size) for size in NGRAM_SIZES]
     return np.concatenate([h for h, _ in found]), np.concatenate([text_of[at] for _, at in found])
