@@ -52,6 +52,7 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = work_dir(spark, "corpus", fresh=True)
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, source_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        kept = stage(spark, docs, source_dir)
+        kept.write.parquet(f"{folder}/{number}")
+        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{number}")
     return docs

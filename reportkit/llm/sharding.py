@@ -31,7 +31,11 @@ def _chance(*columns: Column) -> Column:
 
 
 def _propagate(linked: DataFrame, room: int, shards: int, rounds: int, folder: str) -> DataFrame:
-    """Move the rows of each group (`group`, `tie`, `shard`) towards each other; at most `room` rows end in a shard by moving."""
+    """Move the rows of each group (`group`, `tie`, `loose`, `shard`) towards each other, into shards with less than `room` linked rows.
+
+    Groups marked `loose` could fill a shard. They move row by row, and not out of full shards,
+    which they may have filled themselves; other groups move as a whole.
+    """
     spark = linked.sparkSession
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -46,10 +50,9 @@ def _propagate(linked: DataFrame, room: int, shards: int, rounds: int, folder: s
         is_open = [n < room for n in load]
         here = state.groupBy("group", "shard").count().filter(_per_shard(is_open, F.col("shard")))
         best = here.groupBy("group").agg(
-            F.max(F.struct("count", F.xxhash64("group", "shard").alias("draw"), "shard"))["shard"].alias("target"),
-            F.sum("count").alias("group_rows"))
+            F.max(F.struct("count", F.xxhash64("group", "shard").alias("draw"), "shard"))["shard"].alias("target"))
         asked = stored(state.join(best, "group", "left").withColumn(
-            "target", F.when(_per_shard(is_open, F.col("shard")) & (F.col("target") != F.col("shard")), F.col("target"))), f"asked-{number}")
+            "target", F.when(((F.col("loose") == 0) | _per_shard(is_open, F.col("shard"))) & (F.col("target") != F.col("shard")), F.col("target"))), f"asked-{number}")
         leaving, coming = [0] * shards, [0] * shards
         for row in asked.filter("target is not null").groupBy("shard", "target").count().collect():
             leaving[row["shard"]] += row["count"]
@@ -57,10 +60,9 @@ def _propagate(linked: DataFrame, room: int, shards: int, rounds: int, folder: s
         if not sum(coming):
             break
         share = [min(1.0, max(0.0, (room - load[s] + leaving[s]) / coming[s])) if coming[s] else 0.0 for s in range(shards)]
-        # a small group moves as a whole; one that could fill a shard moves row by row
-        draw = F.when(F.col("group_rows") * 8 > room, _chance(F.col("tie"), F.lit(number))).otherwise(_chance(F.col("group"), F.lit(number)))
+        draw = F.when(F.col("loose") == 1, _chance(F.col("tie"), F.lit(number))).otherwise(_chance(F.col("group"), F.lit(number)))
         moves = F.col("target").isNotNull() & (draw < _per_shard(share, F.col("target")))
-        state = asked.withColumn("shard", F.when(moves, F.col("target")).otherwise(F.col("shard"))).drop("target", "group_rows")
+        state = asked.withColumn("shard", F.when(moves, F.col("target")).otherwise(F.col("shard"))).drop("target")
         state = stored(state, f"round-{number}")
     return state
 
@@ -82,13 +84,15 @@ def balanced_shards(rows: DataFrame, group: str, shards: int = SHARDS, rounds: i
     total = started.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
 
-    several = started.filter("group is not null").groupBy("group").count().filter("count > 1").select("group")
-    linked = _propagate(started.join(several, "group"), max(1, total // shards), shards, rounds, folder)
-    placed = linked.withColumn("alone", F.lit(False)).unionByName(
-        started.join(several, "group", "left_anti").withColumn("alone", F.lit(True)))
+    room = max(1, total // shards)
+    several = started.filter("group is not null").groupBy("group").count().filter("count > 1").select(
+        "group", F.when(F.col("count") * 8 > room, 1).otherwise(0).alias("loose"))
+    linked = _propagate(started.join(several, "group"), room, shards, rounds, folder)
+    placed = linked.unionByName(started.join(several, "group", "left_anti").withColumn("loose", F.lit(2)))
 
-    # place of each row in its shard: groups first, so that unlinked rows are the ones to move
-    order = ["shard", "alone", "group", "tie"]
+    # place of each row in its shard; the last ones move if there are too many: unlinked rows, then
+    # rows of groups so large that they lie in several shards anyway
+    order = ["shard", "loose", "group", "tie"]
     ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = ordered.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"))
     ordered.write.parquet(f"{folder}/ordered")
