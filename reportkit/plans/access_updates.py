@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reportkit.functions.periods import Period, month_start
 from reportkit.functions.rules import decode_labels
 from reportkit.functions.text import described_link, is_blank, text_in, text_key, upper_key
-from reportkit.operators.dedup import any_per_key
+from reportkit.operators.dedup import earliest_per_key
 from reportkit.operators.joins import skew_split_join
 from reportkit.operators.summaries import placeholder_if_empty, repeated_keys
 from reportkit.sources import load
@@ -46,16 +46,18 @@ REPORT_COLUMNS = ["type_label", "type_name", "link", "actor_name", "cnt"]
 
 def period_events(events: DataFrame, period: Period | None,
                   statuses=(ACTIVE, PUT_IN_FORCE)) -> DataFrame:
-    """Activation and put-in-force events in ``period``, once per event_id.
+    """Activation and put-in-force events in ``period`` that name a card, once per event_id.
 
     All copies of an event share its status and time, so filtering before the
-    deduplication is exact and lets the filters reach the scan.
+    deduplication is exact and lets the filters reach the scan. Copies may differ in the
+    card and the person: of those that name a card, the earliest delivery counts.
     """
-    kept = events.where(F.col("status_code").isin(*statuses))
+    kept = events.where(F.col("status_code").isin(*statuses) & ~is_blank("card_id"))
     if period is not None:
         kept = kept.where(period.contains("created_at"))
-    return any_per_key(kept.select("event_id", "card_id", "status_code", "created_at", "actor_name"),
-                       ["event_id"])
+    return earliest_per_key(
+        kept.select("event_id", "card_id", "status_code", "created_at", "actor_name", "loaded_at"),
+        ["event_id"], "loaded_at").drop("loaded_at")
 
 
 def repeated_cards(events: DataFrame, key, by_month: bool = False) -> DataFrame:
@@ -150,11 +152,11 @@ def access_update_actor_counts(spark: SparkSession, source_dir: str,
 
 
 def access_update_actor_months(spark: SparkSession, source_dir: str,
-                               history: Period = Period.of("2023-01-01", "2025-07-01")) -> DataFrame:
+                               history: Period | None = None) -> DataFrame:
     """Per month and person: activations and put-in-force events kept by the monthly rule.
 
-    The workload behind the access-update report, month by month; NULL and '' actors
-    are separate groups.
+    The workload behind the access-update report, for every month in the tables unless
+    ``history`` bounds them; NULL and '' actors are separate groups.
     """
     rows = access_update_rows(load(spark, source_dir, "status_events"),
                               load(spark, source_dir, "resource_cards"), history, by_month=True)
@@ -164,7 +166,7 @@ def access_update_actor_months(spark: SparkSession, source_dir: str,
 
 
 def _card_events(events: DataFrame, period: Period) -> DataFrame:
-    ev = period_events(events.where(~is_blank("card_id")), period)
+    ev = period_events(events, period)
     return ev.withColumn("card", upper_key("card_id"))
 
 
@@ -188,8 +190,9 @@ def repeat_activation_cards(spark: SparkSession, source_dir: str, period: Period
 _EVENTS_IN_PERIOD_SQL = """
     SELECT DISTINCT ON (event_id) event_id, card_id, status_code, created_at, actor_name
     FROM status_events
-    WHERE status_code IN (20, 190)
+    WHERE status_code IN (20, 190) AND coalesce(rtrim(card_id, ' '), '') <> ''
       AND created_at >= TIMESTAMP '2024-01-01' AND created_at < TIMESTAMP '2024-02-02'
+    ORDER BY event_id, loaded_at
 """
 
 _ACCESS_ROWS_SQL = f"""
@@ -239,8 +242,9 @@ WITH ev AS (
     SELECT DISTINCT ON (event_id) event_id, card_id, status_code, created_at,
            CAST(date_trunc('month', created_at) AS DATE) AS month
     FROM status_events
-    WHERE status_code IN (20, 190)
+    WHERE status_code IN (20, 190) AND coalesce(rtrim(card_id, ' '), '') <> ''
       AND created_at >= TIMESTAMP '2023-01-01' AND created_at < TIMESTAMP '2025-07-01'
+    ORDER BY event_id, loaded_at
 ),
 rep AS (
     SELECT lower(rtrim(card_id, ' ')) AS ck, month FROM ev WHERE status_code = 20
@@ -267,8 +271,9 @@ WITH ev AS (
     SELECT DISTINCT ON (event_id) event_id, card_id, status_code, created_at, actor_name,
            CAST(date_trunc('month', created_at) AS DATE) AS month
     FROM status_events
-    WHERE status_code IN (20, 190)
+    WHERE status_code IN (20, 190) AND coalesce(rtrim(card_id, ' '), '') <> ''
       AND created_at >= TIMESTAMP '2023-01-01' AND created_at < TIMESTAMP '2025-07-01'
+    ORDER BY event_id, loaded_at
 ),
 rep AS (
     SELECT lower(rtrim(card_id, ' ')) AS ck, month FROM ev WHERE status_code = 20
@@ -293,6 +298,7 @@ WITH ev AS (
     FROM status_events
     WHERE status_code IN (20, 190) AND coalesce(rtrim(card_id, ' '), '') <> ''
       AND created_at >= TIMESTAMP '2024-01-01' AND created_at < TIMESTAMP '2024-02-02'
+    ORDER BY event_id, loaded_at
 ),
 rep AS (
     SELECT card, CAST(count(DISTINCT event_id) AS BIGINT) AS activations FROM ev

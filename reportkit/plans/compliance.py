@@ -31,8 +31,8 @@ from reportkit.functions.rules import (
     LATE, MISSING, ON_TIME, UNCONFIRMED, deadline_status, sentinel_to_null, severity,
 )
 from reportkit.functions.text import (
-    document_link, full_name, html_anchor, not_blank, path_with_backslashes, text_eq, text_key,
-    text_not_in, xml_escape,
+    document_link, full_name, html_anchor, not_blank, path_with_backslashes, text_eq, text_in,
+    text_key, text_not_in, xml_escape,
 )
 from reportkit.operators.dedup import fold_distinct
 from reportkit.operators.joins import containment_join
@@ -274,15 +274,25 @@ def deadline_compliance_by_year(spark: SparkSession, source_dir: str, as_of_date
         F.count(F.lit(1)).alias("rows"))
 
 
-def enterprise_confirmation_delays(spark: SparkSession, source_dir: str, as_of_dates=YEARLY_AS_OF,
+def reporting_as_of_dates(filings: DataFrame) -> list[dt.datetime]:
+    """A run date (10 February of the next year) for every year whose end some reserve statement reports on."""
+    day = F.to_date("period_date")
+    ends = filings.where(text_in("doc_type", [RESERVE_DOC_TYPE]) & (F.month(day) == 12) & (F.dayofmonth(day) == 31))
+    years = sorted(r[0] for r in ends.select(F.year(day)).distinct().collect())
+    return [dt.datetime(year + 1, 2, 10) for year in years]
+
+
+def enterprise_confirmation_delays(spark: SparkSession, source_dir: str, as_of_dates=None,
                                    accuracy: int = 10_000) -> DataFrame:
     """Per enterprise and reporting year: matched statements, how many were confirmed and
     late, and the median days from 31 December to confirmation.
 
     Shows which enterprises drift towards the deadline before they start missing it.
+    Covers every reporting year in the tables unless ``as_of_dates`` names run dates.
     The median comes from a fixed-size quantile sketch per group.
     """
-    g = grades_for(spark, source_dir, list(as_of_dates)).where(F.col("filing_id").isNotNull())
+    dates = as_of_dates or reporting_as_of_dates(load(spark, source_dir, "filings")) or YEARLY_AS_OF
+    g = grades_for(spark, source_dir, list(dates)).where(F.col("filing_id").isNotNull())
     days = F.datediff(F.to_date("_confirmed_at"), F.make_date("period_year", F.lit(12), F.lit(31)))
     return (g.groupBy("predpr", F.col("period_year").cast("int").alias("period_year"))
             .agg(F.count(F.lit(1)).alias("statements"),

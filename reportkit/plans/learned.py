@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from reportkit.functions.periods import month_start
 from reportkit.functions.text import is_blank, text_key
 from reportkit.operators.learn import naive_bayes_fit, naive_bayes_predict, robust_baseline, shrunk_rate
-from reportkit.plans.compliance import YEARLY_AS_OF, grades_for
+from reportkit.plans.compliance import YEARLY_AS_OF, grades_for, reporting_as_of_dates
 from reportkit.plans.productivity import FIRST_LEVEL, specialists
+from reportkit.session import checkpoint_dir
 from reportkit.sources import load
 
 # Equipment category suggestions ------------------------------------------------------
@@ -128,9 +129,16 @@ def risk_scores(outcomes: DataFrame, strengths: tuple[float, float] | None = Non
         F.when(risk >= 2 / 3, "high").when(risk >= 1 / 3, "medium").otherwise("low").alias("risk_band"))
 
 
-def late_filing_risk(spark: SparkSession, source_dir: str, as_of_dates=YEARLY_AS_OF) -> DataFrame:
-    """Each eligible entity's risk of a missing, unconfirmed or late next statement."""
-    return risk_scores(yearly_outcomes(grades_for(spark, source_dir, list(as_of_dates))))
+def late_filing_risk(spark: SparkSession, source_dir: str, as_of_dates=None) -> DataFrame:
+    """Each eligible entity's risk of a missing, unconfirmed or late next statement.
+
+    Learns from every reporting year in the tables unless ``as_of_dates`` names run dates.
+    The graded outcomes are written once, because choosing the strengths reads them for
+    every year.
+    """
+    dates = as_of_dates or reporting_as_of_dates(load(spark, source_dir, "filings")) or YEARLY_AS_OF
+    checkpoint_dir(spark)
+    return risk_scores(yearly_outcomes(grades_for(spark, source_dir, list(dates))).checkpoint(eager=True))
 
 
 # Sign-off volume anomalies -----------------------------------------------------------

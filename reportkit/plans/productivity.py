@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportkit.functions.periods import Period, month_start, previous_month
@@ -97,13 +97,13 @@ def approver_productivity(pairs: DataFrame) -> DataFrame:
     row_by_name = F.struct("_fio_key", "fio", "visa_id", "_unit")
     row_by_project = F.struct("_pk", "visa_id", "_unit")
     first_per_project = pairs.groupBy("_pk").agg(F.min(row_by_name).alias("_first"))
-    credited = first_per_project.select("_first.fio")
-    per_name = credited.groupBy("fio").agg(F.count(F.lit(1)).cast("long").alias("approver_total"))
-    first_per_name = pairs.groupBy("fio").agg(F.min(row_by_project).alias("_first2"))
+    credited = first_per_project.select("_first._fio_key")
+    per_name = credited.groupBy("_fio_key").agg(F.count(F.lit(1)).cast("long").alias("approver_total"))
+    first_per_name = pairs.groupBy("_fio_key").agg(F.min(row_by_project).alias("_first2"))
     grand = first_per_project.agg(F.count(F.lit(1)).cast("long").alias("grand_total"))
     rows = (pairs.join(first_per_project, "_pk")
-            .transform(lambda d: null_safe_join(d, first_per_name, ["fio"]))
-            .transform(lambda d: null_safe_join(d, per_name, ["fio"], "left")))
+            .transform(lambda d: null_safe_join(d, first_per_name, ["_fio_key"]))
+            .transform(lambda d: null_safe_join(d, per_name, ["_fio_key"], "left")))
     detail = attach_row(rows, grand).select(
         "fio", "link_plus_fio",
         (row_by_name == F.col("_first")).cast("int").alias("cnt"),
@@ -204,8 +204,10 @@ def missing_project_index_entries(spark: SparkSession, source_dir: str) -> DataF
 
 def approval_turnaround_by_kind(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per document kind and month of confirmation: confirmed documents with a level-1
-    sign-off, and the median hours from the first level-1 sign-off to confirmation.
+    sign-off by then, and the median hours from the first one to confirmation.
 
+    Documents signed only after their confirmation did not wait for anyone; they are
+    counted in ``signed_later`` and take no part in the median.
     Kinds compare ignoring case and trailing spaces and show their least spelling. The
     first sign-off per document is a map-side-combined minimum; the median comes from a
     fixed-size quantile sketch per group.
@@ -215,11 +217,33 @@ def approval_turnaround_by_kind(spark: SparkSession, source_dir: str, accuracy:
     docs = (load(spark, source_dir, "projects").where(F.col("confirmed_at").isNotNull())
             .select(text_key("project_id").alias("_pk"), "doc_type", "confirmed_at"))
     joined = docs.join(first, "_pk")
-    hours = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("confirmed_at")) / F.lit(3_600_000_000.0)
+    waited = F.col("_first") <= F.col("confirmed_at")
+    hours = F.when(waited, F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("confirmed_at")) / F.lit(3_600_000_000.0))
     return (joined.groupBy(text_key("doc_type").alias("_kind"), month_start("confirmed_at").alias("month"))
-            .agg(F.min("doc_type").alias("doc_type"), F.count(F.lit(1)).alias("documents"),
-                 F.percentile_approx(hours, 0.5, accuracy).alias("median_hours"))
-            .select("doc_type", "month", "documents", "median_hours"))
+            .agg(F.min("doc_type").alias("doc_type"), F.count_if(waited).alias("documents"),
+                 F.percentile_approx(hours, 0.5, accuracy).alias("median_hours"),
+                 F.count_if(~waited).alias("signed_later"))
+            .select("doc_type", "month", "documents", "median_hours", "signed_later"))
+
+
+def signer_workload_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of confirmation, each access specialist's level-1 sign-offs on the reported
+    document kinds and their share of the team's, to see when one person carries the team.
+
+    A login with several positions counts once. Spellings of one name are one person,
+    shown in their least spelling; sign-offs without a name are one group.
+    """
+    team = specialists(load(spark, source_dir, "org_units")).select(text_key("login").alias("_lk")).distinct()
+    docs = confirmed_projects(load(spark, source_dir, "project_index"), load(spark, source_dir, "projects"), None).where(
+        F.col("confirmed_at").isNotNull()).select(text_key("project_id").alias("_pk"), month_start("confirmed_at").alias("month"))
+    signs = load(spark, source_dir, "approvals").where(F.col("level") == FIRST_LEVEL).select(
+        "approver_name", text_key("login").alias("_lk"), text_key("project_id").alias("_pk"))
+    counts = (signs.join(team, "_lk", "left_semi").join(docs, "_pk")
+              .groupBy("month", text_key("approver_name").alias("_name"))
+              .agg(F.min("approver_name").alias("fio"), F.count(F.lit(1)).alias("signoffs")))
+    # one row per person and month is left here, so a month's rows are the size of the team
+    return counts.select("month", "fio", "signoffs",
+                         (F.col("signoffs") / F.sum("signoffs").over(Window.partitionBy("month"))).alias("share"))
 
 
 def approx_top_signers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
@@ -279,13 +303,13 @@ APPROVER_PRODUCTIVITY_REPORT_SQL = _pairs_sql("2025-03-01", "2025-04-01") + f"""
 flagged AS (
     SELECT *, CASE WHEN row_number() OVER (PARTITION BY pk ORDER BY {_k('fio')} NULLS FIRST, fio NULLS FIRST,
                                                  visa_id, unit_id) = 1 THEN 1 ELSE 0 END AS cnt,
-              CASE WHEN row_number() OVER (PARTITION BY fio ORDER BY pk, visa_id, unit_id) = 1 THEN 1 ELSE 0 END
+              CASE WHEN row_number() OVER (PARTITION BY {_k('fio')} ORDER BY pk, visa_id, unit_id) = 1 THEN 1 ELSE 0 END
                   AS cnt2
     FROM pairs
 ),
 detail AS (
     SELECT fio, link_plus_fio, cnt, cnt2, link1, registration_number, statconfirmdate,
-           CAST(sum(cnt) OVER (PARTITION BY fio) AS BIGINT) AS approver_total,
+           CAST(sum(cnt) OVER (PARTITION BY {_k('fio')}) AS BIGINT) AS approver_total,
            CAST(sum(cnt) OVER () AS BIGINT) AS grand_total
     FROM flagged
 )
@@ -294,6 +318,19 @@ UNION ALL
 SELECT 'No documents found', NULL, 0, 0, NULL, NULL, NULL, 0, 0 WHERE NOT EXISTS (SELECT 1 FROM detail)
 """
 
+SIGNER_WORKLOAD_SHARE_SQL = f"""
+WITH team AS (SELECT DISTINCT {_k('login')} AS lk FROM org_units WHERE {_k('path')} IN ({_SPECIALIST_PATHS_SQL})),
+counts AS (
+    SELECT CAST(date_trunc('month', p.confirmed_at) AS DATE) AS month, min(a.approver_name) AS fio,
+           CAST(count(*) AS BIGINT) AS signoffs
+    FROM approvals a JOIN projects p ON {_k('a.project_id')} = {_k('p.project_id')}
+    WHERE a.level = 1 AND {_k('a.login')} IN (SELECT lk FROM team) AND p.confirmed_at IS NOT NULL
+      AND {_k('p.doc_type')} IN ({_DOC_TYPES_SQL}) AND p.id IN (SELECT id FROM project_index)
+    GROUP BY 1, {_k('a.approver_name')}
+)
+SELECT month, fio, signoffs, signoffs / CAST(sum(signoffs) OVER (PARTITION BY month) AS DOUBLE) AS share FROM counts
+"""
+
 APPROVER_PRODUCTIVITY_BY_MONTH_SQL = _pairs_sql("2023-01-01", "2025-07-01") + """
 SELECT CAST(date_trunc('month', statconfirmdate) AS DATE) AS month, fio,
        CAST(count(*) AS BIGINT) AS signoffs, CAST(count(DISTINCT pk) AS BIGINT) AS projects

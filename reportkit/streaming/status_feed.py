@@ -58,7 +58,7 @@ def activation_counts_daily(spark: SparkSession, landing_dir: str, cards: DataFr
                             max_files_per_trigger: int | None = 4, state_partitions: int | None = None) -> DataFrame:
     """Daily activation counts per resource type, updated as the feed arrives."""
     feed = read_feed(spark, landing_dir, "status_events", max_files_per_trigger)
-    once = (feed.where(F.col("status_code") == ACTIVE)
+    once = (feed.where((F.col("status_code") == ACTIVE) & ~is_blank("card_id"))
             .withColumn("_ts", event_time("created_at"))
             .withWatermark("_ts", MAX_LATENESS)
             .dropDuplicatesWithinWatermark(["event_id"]))
@@ -123,7 +123,8 @@ def _two_earliest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
     expire_ms = int((month_end + LATENESS).timestamp() * 1000)
     state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
     after = kept[1] if len(kept) > 1 else None
-    if after is not None and after != before:
+    # only the time is part of the alert: another event at the same time changes nothing
+    if after is not None and (before is None or after[0] != before[0]):
         yield pd.DataFrame({"card": [key[0]], "month": [key[1]], "second_activation_at": [after[0]]})
 
 

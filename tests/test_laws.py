@@ -7,7 +7,9 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from helpers import spark_rows
 from reportkit.plans import access_updates, compliance, equipment, productivity, quality
 from reportkit.plans.equipment import DEFAULT_OWNER
 
@@ -143,7 +145,6 @@ def test_enterprise_delays_equal_brute_force(spark, tables):
 
 
 def test_partitioning_changes_no_result(spark, sf001):
-    from helpers import spark_rows
 
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
@@ -158,7 +159,6 @@ def test_partitioning_changes_no_result(spark, sf001):
 
 
 def test_salting_hot_cards_changes_no_row(spark, tables):
-    from helpers import spark_rows
     from reportkit.sources import load
 
     events, cards = load(spark, tables, "status_events"), load(spark, tables, "resource_cards")
@@ -188,6 +188,24 @@ def test_turnaround_medians_equal_brute_force(spark, tables):
            for r in productivity.approval_turnaround_by_kind(spark, tables).collect()}
     assert set(got) == set(groups)
     for key, values in groups.items():
-        values.sort()
-        assert got[key].documents == len(values)
+        waits = sorted(v for v in values if v >= 0)
+        assert (got[key].documents, got[key].signed_later) == (len(waits), len(values) - len(waits))
+        if not waits:
+            assert got[key].median_hours is None
+            continue
+        values = waits
         assert math.isclose(got[key].median_hours, values[math.ceil(len(values) / 2) - 1], abs_tol=1e-6)
+
+
+def test_workload_shares_sum_to_one_each_month(spark, tables):
+    sums = productivity.signer_workload_share(spark, tables).groupBy("month").agg(F.sum("share").alias("s")).collect()
+    assert sums and all(math.isclose(r.s, 1.0, abs_tol=1e-9) for r in sums)
+
+
+def test_delivery_order_changes_no_access_update(spark, odd):
+    from reportkit.sources import load
+
+    events, cards = load(spark, odd, "status_events"), load(spark, odd, "resource_cards")
+    results = [spark_rows(access_updates.access_update_rows(events.orderBy(order).coalesce(1), cards, None, by_month=True))
+               for order in (F.col("loaded_at").asc(), F.col("loaded_at").desc())]
+    assert results[0] == results[1]
