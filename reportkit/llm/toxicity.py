@@ -7,6 +7,7 @@ texts; a logistic regression on the scaled features gives the score.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reportkit.llm.columns import free_name, with_text_struct
 from reportkit.llm.labelled import held_out, training_texts
-from reportkit.llm.text import ngram_hashes, plain_characters
+from reportkit.llm.text import mix, ngram_hashes, plain_characters, slices
 
 NGRAM_SIZES = (4, 5, 6)
 #: Labelled texts used for training at most, and n-grams that the model keeps.
@@ -62,19 +63,42 @@ class ToxicityModel:
         return {"score": 1 / (1 + np.exp(-np.clip(total, -30, 30)))}
 
 
-def _count_ngrams(batches):
-    """Documents with each n-gram, by label, within one partition's batches."""
-    for batch in batches:
-        hashes, owners = ngrams(batch["text"])
-        order = np.lexsort((hashes, owners))
-        hashes, owners = hashes[order], owners[order]
-        first = np.ones(len(hashes), bool)
-        first[1:] = (np.diff(hashes) != 0) | (np.diff(owners) != 0)
-        toxic = np.asarray(batch["label"].to_numpy(zero_copy_only=False) == 1)[owners[first]]
-        found, where = np.unique(hashes[first], return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found.view(np.int64)), pa.array(np.bincount(where, toxic, len(found)).astype(np.int64)),
-             pa.array(np.bincount(where, ~toxic, len(found)).astype(np.int64))], names=["ngram", "toxic", "clean"])
+#: N-grams that a counting task holds before it adds up those that are equal.
+_HELD_NGRAMS = 2_000_000
+
+
+def _add_up(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes and the sums of their counts (one row for clean texts, one for toxic ones)."""
+    found, where = np.unique(np.concatenate(hashes), return_inverse=True)
+    every = np.concatenate(counts, axis=1)
+    return found, np.stack([np.bincount(where, row, len(found)).astype(np.int32) for row in every])
+
+
+def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with each n-gram, by label, over one partition."""
+    hashes, counts = [], []
+    for part in slices(batches, "text"):
+        found, owners = ngrams(part["text"])
+        # one entry for each n-gram of a text, however often it occurs there
+        _, first = np.unique(found ^ mix(owners.astype(np.uint64)), return_index=True)
+        toxic = part["label"].to_numpy(zero_copy_only=False)[owners[first]] == 1
+        found, summed = _add_up([found[first]], [np.stack([~toxic, toxic])])
+        hashes.append(found)
+        counts.append(summed)
+        if sum(map(len, hashes)) > _HELD_NGRAMS:
+            found, summed = _add_up(hashes, counts)
+            if len(found) > _HELD_NGRAMS // 2:
+                yield _counted_batch(found, summed)
+                hashes, counts = [], []
+            else:
+                hashes, counts = [found], [summed]
+    if hashes:
+        yield _counted_batch(*_add_up(hashes, counts))
+
+
+def _counted_batch(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(hashes.view(np.int64)), *(pa.array(counts[label].astype(np.int64)) for label in (1, 0))], names=["ngram", "toxic", "clean"])
 
 
 def fit(texts: DataFrame, kept: int = KEPT_NGRAMS) -> ToxicityModel:
