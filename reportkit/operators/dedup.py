@@ -22,11 +22,6 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> Data
     return picked.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
-def any_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for tables whose rows of one key differ only in columns not kept."""
-    return df.dropDuplicates(list(keys))
-
-
 def fold_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows where text equal ignoring case and trailing spaces counts once.
 
