@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from functools import cache
+from functools import cache, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -26,7 +26,9 @@ from reportkit.llm.columns import free_name, with_text_struct
 #: How byte-level BPE vocabularies of this family cut a text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words and pieces whose tokens a worker remembers, twice: those used last and those before them.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
+#: Pairs of tokens whose compatibility a worker remembers.
+REMEMBERED_PAIRS = 100_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -72,7 +74,7 @@ class ByteBpe:
         self.offsets = np.concatenate([[0], np.cumsum(lengths)])
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.compatible = cache(self._compatible)
+        self.compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
 
     def _bytes_of(self, ids: dict[bytes, int], token: int) -> bytes:
         if not hasattr(self, "_names"):
@@ -185,9 +187,9 @@ def _vocabulary(content: str) -> ByteBpe:
 
 
 def with_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", keep: list[str] | None = None,
-                name: str = "tokens") -> DataFrame:
-    """`docs` with a struct `name`: `ids` (the tokens as little-endian 32-bit integers), their number
-    `n_tokens`, the SHA-256 of `ids`, and the SHA-256 of the text decoded from them.
+                name: str = "tokens", width: int = 4) -> DataFrame:
+    """`docs` with a struct `name`: `ids` (the tokens as little-endian integers of `width` bytes), their
+    number `n_tokens`, the SHA-256 of the tokens as 32-bit integers, and that of the text decoded from them.
 
     A null text counts as an empty one, which has no tokens. The vocabulary file is read once, on
     the driver, and broadcast.
@@ -201,7 +203,7 @@ def with_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", keep:
         for raw in texts.cast(pa.large_binary()).to_pylist():
             tokens = vocabulary.encode((raw or b"").decode("utf-8", "replace"))
             packed = tokens.astype("<u4").tobytes()
-            made["ids"].append(packed)
+            made["ids"].append(packed if width == 4 else tokens.astype(f"<u{width}").tobytes())
             made["n_tokens"].append(len(tokens))
             made["ids_sha256"].append(hashlib.sha256(packed).hexdigest())
             made["decoded_sha256"].append(hashlib.sha256(vocabulary.decode(tokens).encode()).hexdigest())

@@ -22,21 +22,14 @@ SPANS = "file string, document long, first_token long, n_tokens long"
 
 def write_token_files(tokens: DataFrame, column: str, folder: str, separator: int, width: int = 4,
                       documents_per_file: int = 20_000) -> None:
-    """Write packed token IDs (little-endian 32-bit integers in a binary column) as flat token files.
+    """Write packed token IDs (little-endian integers of `width` bytes in a binary column) as flat token files.
 
-    A token takes `width` bytes in the files: 2 are enough for vocabularies of up to 65,536 tokens.
+    Two bytes are enough for vocabularies of up to 65,536 tokens.
     A null entry is a document without tokens. Spark writes the bytes as lines that end with the
     separator token, so the files are committed as a whole or not at all.
     """
-    def repack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes() for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], names=["ids"])
-
     line_end = separator.to_bytes(width, "little").decode("latin-1")
-    packed = tokens.select(F.coalesce(F.col(column), F.lit(b"")).alias("ids"))
-    packed = packed if width == 4 else packed.mapInArrow(repack, "ids binary")
-    (packed.select(F.col("ids").cast("string").alias("value"))
+    (tokens.select(F.coalesce(F.col(column), F.lit(b"")).cast("string").alias("value"))
      .write.option("encoding", "ISO-8859-1").option("lineSep", line_end).option("maxRecordsPerFile", documents_per_file).text(folder))
 
 

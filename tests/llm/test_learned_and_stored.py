@@ -79,7 +79,7 @@ def test_documents_are_found_across_blocks():
 @pytest.mark.parametrize("width", [2, 4])
 def test_token_files_round_trip(spark, scratch, width):
     counts = [0, 3, 1, 0, 5]
-    rows = [(np.arange(n, dtype="<u4").tobytes(),) for n in counts] + [(None,)]
+    rows = [(np.arange(n, dtype=f"<u{width}").tobytes(),) for n in counts] + [(None,)]
     token_files.write_token_files(spark.createDataFrame(rows, "ids binary"), "ids", f"{scratch}/tokens", 50256, width, documents_per_file=2)
     found = token_files.document_spans(spark, f"{scratch}/tokens", 50256, width).collect()
     assert sorted(r.n_tokens for r in found) == sorted([*counts, 0])
