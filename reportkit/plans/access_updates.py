@@ -15,7 +15,7 @@ the events are salted across many tasks (``skew_split_join``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportkit.functions.periods import Period, month_start
@@ -60,54 +60,41 @@ def period_events(events: DataFrame, period: Period | None,
         ["event_id"], "loaded_at").drop("loaded_at")
 
 
-def repeated_cards(events: DataFrame, key, by_month: bool = False) -> DataFrame:
-    """Card keys (and months) with more than one distinct activation event."""
-    keys = [key.alias("_card")] + ([month_start("created_at").alias("_month")] if by_month else [])
-    acts = events.where(F.col("status_code") == ACTIVE).select(*keys, "event_id")
-    return repeated_keys(acts, [c for c in ["_card", "_month"] if c in acts.columns], distinct_col="event_id",
-                         min_count=2, count_name="activations")
+def repeated_cards(events: DataFrame, key) -> DataFrame:
+    """Card keys with more than one distinct activation event."""
+    acts = events.where(F.col("status_code") == ACTIVE).select(key.alias("_card"), "event_id")
+    return repeated_keys(acts, ["_card"], distinct_col="event_id", min_count=2, count_name="activations")
 
 
 def access_update_rows(events: DataFrame, cards: DataFrame, period: Period | None,
-                       filter_all_statuses: bool = False, by_month: bool = False,
-                       salt_hot_cards: bool = False) -> DataFrame:
+                       filter_all_statuses: bool = False, salt_hot_cards: bool = False) -> DataFrame:
     """Kept (event, card) rows with the event's status and the report columns.
 
-    With ``by_month`` every calendar month is its own period (repeats count within the
-    month) and a ``month`` column is added; ``period`` then only bounds the history.
     A card holding a large share of the events is split across tasks in the card join
     by adaptive execution; ``salt_hot_cards`` salts such cards explicitly instead, for
     sessions that run without it.
     """
     ev = period_events(events, period).withColumn("_card", text_key("card_id"))
-    if by_month:
-        ev = ev.withColumn("_month", month_start("created_at"))
-    rep = repeated_cards(ev, F.col("_card"), by_month).select(
-        *(["_card", "_month"] if by_month else ["_card"]), F.lit(True).alias("_repeated"))
+    rep = repeated_cards(ev, F.col("_card")).select("_card", F.lit(True).alias("_repeated"))
 
     cards_k = cards.select(
         text_key("card_id").alias("_card"), "type_code", "type_name",
         described_link("server", "replica_id", "universal_id", "name").alias("link"))
-    if not by_month:
-        cards_k = cards_k.join(rep, "_card", "left")
+    cards_k = cards_k.join(rep, "_card", "left")
     if salt_hot_cards:
         joined = skew_split_join(ev, cards_k, ["_card"], "inner", salt_column="event_id", fraction=HOT_CARD_SHARE)
     else:
         joined = ev.join(cards_k, "_card", "inner")
-    if by_month:
-        joined = joined.join(rep, ["_card", "_month"], "left")
     repeated = F.coalesce(F.col("_repeated"), F.lit(False))
     type_ok = F.coalesce(text_in("type_code", REACTIVATION_TYPES), F.lit(False))
     keep_active = F.col("status_code") == ACTIVE
     if filter_all_statuses:
         keep_active = keep_active & type_ok
     keep = keep_active | ((F.col("status_code") == PUT_IN_FORCE) & repeated & type_ok)
-    out = joined.where(keep).select(
-        *(["_month"] if by_month else []),
+    return joined.where(keep).select(
         "event_id", "status_code",
         decode_labels("type_code", TYPE_LABELS, MISSING_TYPE_LABEL).alias("type_label"),
         "type_name", "link", "actor_name", F.lit(1).alias("cnt"))
-    return out.withColumnRenamed("_month", "month") if by_month else out
 
 
 def access_updates(events: DataFrame, cards: DataFrame, period: Period = REPORT_PERIOD,
@@ -130,25 +117,44 @@ def access_updates_all_statuses(spark: SparkSession, source_dir: str,
                           period, filter_all_statuses=True)
 
 
+def access_update_counts(events: DataFrame, cards: DataFrame, period: Period | None, by: list[str]) -> DataFrame:
+    """Activations and put-in-force events that the report keeps, counted by ``by``.
+
+    ``by`` names columns among ``month``, ``type_label`` and ``actor_name``. With ``month``
+    every calendar month is its own period, so repeats count within the month. Events are
+    counted per card first: the join to the cards sees a few rows for each card, however
+    many events it has.
+    """
+    scope = ["_card"] + (["month"] if "month" in by else [])
+    actor = ["actor_name"] if "actor_name" in by else []
+    active = F.col("status_code") == ACTIVE
+    counted = (period_events(events, period)
+               .withColumn("_card", text_key("card_id")).withColumn("month", month_start("created_at"))
+               .groupBy(*scope, *actor)
+               .agg(F.count_if(active).alias("activations"), F.count_if(~active).alias("reactivations"),
+                    F.count(F.when(active, F.col("event_id"))).alias("_ids")))
+    repeated = F.sum("_ids").over(Window.partitionBy(*scope)) > 1
+    labelled = counted.withColumn("_repeated", repeated).join(cards.select(
+        text_key("card_id").alias("_card"), decode_labels("type_code", TYPE_LABELS, MISSING_TYPE_LABEL).alias("type_label"),
+        F.coalesce(text_in("type_code", REACTIVATION_TYPES), F.lit(False)).alias("_type_ok")), "_card")
+    kept = labelled.withColumn("reactivations", F.when(F.col("_repeated") & F.col("_type_ok"), F.col("reactivations")).otherwise(0))
+    return (kept.where("activations + reactivations > 0").groupBy(*by)
+            .agg(F.sum("activations").alias("activations"), F.sum("reactivations").alias("reactivations")))
+
+
 def access_updates_by_month(spark: SparkSession, source_dir: str,
                             history: Period = Period.of("2023-01-01", "2025-07-01")) -> DataFrame:
     """Activations and re-activations per calendar month and resource type, in one pass."""
-    rows = access_update_rows(load(spark, source_dir, "status_events"),
-                              load(spark, source_dir, "resource_cards"), history, by_month=True)
-    return rows.groupBy("month", "type_label").agg(
-        F.count_if(F.col("status_code") == ACTIVE).alias("activations"),
-        F.count_if(F.col("status_code") == PUT_IN_FORCE).alias("reactivations"))
+    return access_update_counts(load(spark, source_dir, "status_events"), load(spark, source_dir, "resource_cards"),
+                                history, ["month", "type_label"])
 
 
 def access_update_actor_counts(spark: SparkSession, source_dir: str,
                                period: Period = REPORT_PERIOD) -> DataFrame:
     """Per person, the activations and put-in-force events recorded in the report."""
-    rows = access_update_rows(load(spark, source_dir, "status_events"),
-                              load(spark, source_dir, "resource_cards"), period)
-    return rows.groupBy("actor_name").agg(
-        F.count_if(F.col("status_code") == ACTIVE).alias("activations"),
-        F.count_if(F.col("status_code") == PUT_IN_FORCE).alias("reactivations"),
-        F.count(F.lit(1)).alias("total"))
+    counts = access_update_counts(load(spark, source_dir, "status_events"), load(spark, source_dir, "resource_cards"),
+                                  period, ["actor_name"])
+    return counts.withColumn("total", F.col("activations") + F.col("reactivations"))
 
 
 def access_update_actor_months(spark: SparkSession, source_dir: str,
@@ -158,11 +164,8 @@ def access_update_actor_months(spark: SparkSession, source_dir: str,
     The workload behind the access-update report, for every month in the tables unless
     ``history`` bounds them; NULL and '' actors are separate groups.
     """
-    rows = access_update_rows(load(spark, source_dir, "status_events"),
-                              load(spark, source_dir, "resource_cards"), history, by_month=True)
-    return rows.groupBy("month", "actor_name").agg(
-        F.count_if(F.col("status_code") == ACTIVE).alias("activations"),
-        F.count_if(F.col("status_code") == PUT_IN_FORCE).alias("reactivations"))
+    return access_update_counts(load(spark, source_dir, "status_events"), load(spark, source_dir, "resource_cards"),
+                                history, ["month", "actor_name"])
 
 
 def _card_events(events: DataFrame, period: Period) -> DataFrame:
