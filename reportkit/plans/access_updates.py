@@ -15,7 +15,7 @@ the events are salted across many tasks (``skew_split_join``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.functions.periods import Period, month_start
@@ -132,9 +132,12 @@ def access_update_counts(events: DataFrame, cards: DataFrame, period: Period | N
                .withColumn("_card", text_key("card_id")).withColumn("month", month_start("created_at"))
                .groupBy(*scope, *actor)
                .agg(F.count_if(active).alias("activations"), F.count_if(~active).alias("reactivations"),
-                    F.count(F.when(active, F.col("event_id"))).alias("_ids")))
-    repeated = F.sum("_ids").over(Window.partitionBy(*scope)) > 1
-    labelled = counted.withColumn("_repeated", repeated).join(cards.select(
+                    # an event without a time is in no month and repeats nothing
+                    F.count(F.when(active & F.col("created_at").isNotNull(), F.col("event_id"))).alias("_ids")))
+    if actor:
+        totals = counted.groupBy(*scope).agg(F.sum("_ids").alias("_ids"))
+        counted = counted.drop("_ids").join(totals, scope, "left")
+    labelled = counted.withColumn("_repeated", F.coalesce(F.col("_ids") > 1, F.lit(False))).join(cards.select(
         text_key("card_id").alias("_card"), decode_labels("type_code", TYPE_LABELS, MISSING_TYPE_LABEL).alias("type_label"),
         F.coalesce(text_in("type_code", REACTIVATION_TYPES), F.lit(False)).alias("_type_ok")), "_card")
     kept = labelled.withColumn("reactivations", F.when(F.col("_repeated") & F.col("_type_ok"), F.col("reactivations")).otherwise(0))

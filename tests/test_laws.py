@@ -162,13 +162,25 @@ def test_salting_hot_cards_changes_no_row(spark, tables):
     from reportkit.sources import load
 
     events, cards = load(spark, tables, "status_events"), load(spark, tables, "resource_cards")
-    for by_month in (False, True):
-        plain = access_updates.access_update_rows(events, cards, access_updates.REPORT_PERIOD, by_month=by_month)
-        salted = access_updates.access_update_rows(events, cards, access_updates.REPORT_PERIOD, by_month=by_month,
+    for filtered in (False, True):
+        plain = access_updates.access_update_rows(events, cards, access_updates.REPORT_PERIOD, filtered)
+        salted = access_updates.access_update_rows(events, cards, access_updates.REPORT_PERIOD, filtered,
                                                    salt_hot_cards=True)
         assert spark_rows(plain) == spark_rows(salted)
 
 
+def test_counts_equal_the_rows_of_each_month(spark, tables):
+    from reportkit.functions.periods import month_period
+    from reportkit.sources import load
+
+    events, cards = load(spark, tables, "status_events"), load(spark, tables, "resource_cards")
+    counts = access_updates.access_update_counts(events, cards, None, ["month", "type_label", "actor_name"])
+    for month in (3, 11):
+        rows = access_updates.access_update_rows(events, cards, month_period(2024, month)).groupBy("type_label", "actor_name").agg(
+            F.count_if(F.col("status_code") == 20), F.count_if(F.col("status_code") == 190))
+        assert spark_rows(rows) == spark_rows(counts.where(F.month("month") == month).where(F.year("month") == 2024).drop("month"))
+
+
 def test_turnaround_medians_equal_brute_force(spark, tables):
     from reportkit.sources import load
 
@@ -206,6 +218,8 @@ def test_delivery_order_changes_no_access_update(spark, odd):
     from reportkit.sources import load
 
     events, cards = load(spark, odd, "status_events"), load(spark, odd, "resource_cards")
-    results = [spark_rows(access_updates.access_update_rows(events.orderBy(order).coalesce(1), cards, None, by_month=True))
-               for order in (F.col("loaded_at").asc(), F.col("loaded_at").desc())]
-    assert results[0] == results[1]
+    by = ["month", "type_label", "actor_name"]
+    orders = [events.orderBy(order).coalesce(1) for order in (F.col("loaded_at").asc(), F.col("loaded_at").desc())]
+    rows = [spark_rows(access_updates.access_update_rows(feed, cards, None)) for feed in orders]
+    counts = [spark_rows(access_updates.access_update_counts(feed, cards, None, by)) for feed in orders]
+    assert rows[0] == rows[1] and counts[0] == counts[1]
