@@ -14,7 +14,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.llm.columns import with_text_struct
@@ -123,8 +123,13 @@ def _compare_group(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(ids[roots[linked]], pa.int64())})
 
 
-def _links_between_blocks(texts: DataFrame, families: DataFrame, inside: DataFrame) -> DataFrame:
-    """Links that cross the blocks of large families.
+def _blocks_needed() -> Column:
+    """Number of blocks that keeps a group of documents within what one task holds, by documents and by shingles."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+
+
+def _meetings(families: DataFrame, inside: DataFrame) -> DataFrame:
+    """Which documents of large families are compared in which task (`family`, `block`, `part`).
 
     `inside` are the links found within blocks. The documents they already tie to the largest
     group of their family need no comparison with each other; only the rest is compared with
@@ -133,18 +138,22 @@ def _links_between_blocks(texts: DataFrame, families: DataFrame, inside: DataFra
     """
     groups = components(inside)
     placed = families.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "family", "blocks", "block", F.coalesce("component", "doc_id").alias("group"))
+        "doc_id", "n_shingles", "family", "blocks", "block", F.coalesce("component", "doc_id").alias("group"))
     sizes = placed.groupBy("family", "group").count()
     largest = sizes.groupBy("family").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
     placed = placed.join(largest, "family")
     rest = placed.filter("group <> largest")
-    parts = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("parts"))
+    parts = rest.groupBy("family").agg(_blocks_needed().alias("parts"))
     placed = placed.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts"))
     all_parts, all_blocks = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    meetings = (placed.select("doc_id", "family", "block", F.explode(all_parts).alias("part"))
-                .union(placed.filter("group <> largest").select("doc_id", "family", F.explode(all_blocks).alias("block"), "part"))
-                .distinct())
-    return (texts.join(meetings, "doc_id").groupBy("family", "block", "part")
+    return (placed.select("doc_id", "family", "block", F.explode(all_parts).alias("part"))
+            .union(placed.filter("group <> largest").select("doc_id", "family", F.explode(all_blocks).alias("block"), "part"))
+            .distinct())
+
+
+def _links_between_blocks(texts: DataFrame, families: DataFrame, inside: DataFrame) -> DataFrame:
+    """Links that cross the blocks of large families; `inside` are the links found within blocks."""
+    return (texts.join(_meetings(families, inside), "doc_id").groupBy("family", "block", "part")
             .applyInArrow(lambda table: _compare_group(table.select(["doc_id", "text"])), "a long, b long"))
 
 
@@ -174,10 +183,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     ties = entries.join(buckets, "key").select(F.col("doc_id").alias("a"), "b")
     families = components(ties)
 
-    sized = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(
-        classes.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id")
-    blocks = sized.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    sizes = classes.select(F.col("first").alias("doc_id"), "n_shingles")
+    sized = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(sizes, "doc_id")
+    blocks = sized.groupBy("family").agg(_blocks_needed().alias("blocks"))
     families = stored(sized.join(blocks, "family").select(
         "doc_id", "family", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")), "families")
     # a repeated row brings its text only once
@@ -186,7 +194,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     large = families.filter("blocks > 1")
     if not large.isEmpty():
         inside = links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi")
-        links = components(links.union(_links_between_blocks(texts, large, inside))).toDF("a", "b")
+        links = components(links.union(_links_between_blocks(texts, large.join(sizes, "doc_id"), inside))).toDF("a", "b")
 
     groups = classes.select("set_key", "first").join(links.toDF("first", "group"), "first", "left").select(
         "set_key", F.coalesce("group", "first").alias("group"))

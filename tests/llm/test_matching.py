@@ -42,15 +42,27 @@ def _documents() -> dict[int, str | None]:
     return docs
 
 
-@pytest.mark.parametrize("block_docs", [4000, 7])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_docs):
+@pytest.mark.parametrize("block_docs, block_shingles", [(4000, 2_000_000), (7, 2_000_000), (4000, 400)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_docs, block_shingles):
     monkeypatch.setattr(near_dup, "BLOCK_DOCS", block_docs)
+    monkeypatch.setattr(near_dup, "BLOCK_SHINGLES", block_shingles)
     docs = _documents()
     rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_dup.near_duplicate_groups(rows).collect()}
     assert found == _groups(docs)
 
 
+def test_tasks_between_blocks_stay_small_for_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_dup, "BLOCK_SHINGLES", 10_000)
+    families = spark.range(100).selectExpr("id AS doc_id", "1000L AS n_shingles", "0L AS family", "10L AS blocks", "id % 10 AS block")
+    tasks: dict[tuple[int, int], set[int]] = {}
+    for row in near_dup._meetings(families, spark.createDataFrame([], "a long, b long")).collect():
+        tasks.setdefault((row.block, row.part), set()).add(row.doc_id)
+    # a block and a part hold 10 texts each on average
+    assert max(map(len, tasks.values())) <= 30
+    assert {(a, b) for met in tasks.values() for a in met for b in met} == {(a, b) for a in range(100) for b in range(100)}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(3, text, 1), (2, text.upper(), 2), (2, text.upper(), 2), (None, text, 3), (9, None, 4), (8, "", 5)]
