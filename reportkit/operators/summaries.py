@@ -98,7 +98,7 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnLike], name: str = "row_
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     numbered = tagged.join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(name, (F.col("_off") + F.col("_local") + 1).cast("int")).drop(
+    return numbered.withColumn(name, F.col("_off") + F.col("_local") + 1).drop(
         "_pid", "_local", "_off")
 
 

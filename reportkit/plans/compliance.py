@@ -207,7 +207,7 @@ def deadline_compliance(grades: DataFrame, deadline: AnnualDeadline) -> DataFram
     numbered = number_rows(grades, [F.col("_name_key").asc_nulls_first(), "entity_id", "filing_id"],
                            "row_number")
     header = header_row(numbered, deadline)
-    detail = attach_row(numbered.select("row_number", *GRADE_COLUMNS), header)
+    detail = attach_row(numbered.select(F.col("row_number").cast("int").alias("row_number"), *GRADE_COLUMNS), header)
     detail = detail.select(*HEADER_COLUMNS, "row_number", *GRADE_COLUMNS)
     types = dict(detail.dtypes)
     lone = header.where((F.col("qty_vio") + F.col("qty_nrm")) == 0).select(
