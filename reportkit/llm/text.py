@@ -61,6 +61,24 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def word_lists(blanked: bytes, limit: int = 4 * SLICE_BYTES) -> Iterator[list[bytes]]:
+    """The words of a text in which all separators are spaces, in lists from stretches of about `limit` bytes.
+
+    Stretches end at a space, so no word is cut and a very long text never becomes one list.
+    """
+    start = 0
+    while start < len(blanked):
+        end = start + limit
+        if end < len(blanked):
+            end = blanked.rfind(b" ", start, end)
+            if end <= start:  # a word longer than the limit
+                end = blanked.find(b" ", start + limit)
+        if end < 0:
+            end = len(blanked)
+        yield blanked[start:end].split()
+        start = end
+
+
 @dataclass
 class Words:
     """Words of several texts: word i is `data[starts[i]:ends[i]]`; text t has words `rows[t]` to `rows[t + 1]`."""
