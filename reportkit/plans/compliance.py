@@ -148,8 +148,8 @@ def graded_pairs(entities: DataFrame, filings: DataFrame, org: DataFrame,
                  deadlines: Sequence[AnnualDeadline]) -> DataFrame:
     """Entity x reporting year, left-joined to that year's statements by name and graded.
 
-    Returns the grade columns plus ``period_year``, ``entity_id``, ``filing_id`` and the
-    name sort key ``_name_key``.
+    Returns the grade columns plus ``period_year``, ``entity_id``, ``filing_id``,
+    ``initiator_login`` and the name sort key ``_name_key``.
     """
     spark = entities.sparkSession
     years = literal_rows(spark, T.StructType([T.StructField("period_year", T.IntegerType())]),
@@ -178,7 +178,7 @@ def graded_pairs(entities: DataFrame, filings: DataFrame, org: DataFrame,
         F.coalesce(F.date_format(confirmed, "dd.MM.yyyy"), F.lit(NO_DATA)).alias("stat_confirm_date"),
         status.cast("int").alias("type"),
         severity(status).alias("rank"),
-        "period_year", "entity_id", "filing_id", text_key("full_name").alias("_name_key"),
+        "period_year", "entity_id", "filing_id", "initiator_login", text_key("full_name").alias("_name_key"),
         F.col("confirmed_at").alias("_confirmed_at"))
 
 
@@ -346,14 +346,15 @@ def name_variant_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
             .where(F.col("entities") > 1))
 
 
-def _year_end_statements(filings: DataFrame) -> DataFrame:
+def year_end_statements(filings: DataFrame) -> DataFrame:
+    """Reserve statements for the last day of any year."""
     return filings.where(text_eq("doc_type", RESERVE_DOC_TYPE) & (F.month("period_date") == 12)
                          & (F.dayofmonth("period_date") == 31))
 
 
 def filing_confirmation_lags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year-end statement: on time, late or unconfirmed, and days after the deadline."""
-    f = _year_end_statements(load(spark, source_dir, "filings")).where(not_blank("filing_id"))
+    f = year_end_statements(load(spark, source_dir, "filings")).where(not_blank("filing_id"))
     year = F.year("period_date")
     deadline = deadline_for_year(year)
     confirmed = sentinel_to_null("confirmed_at")
@@ -371,7 +372,7 @@ def approx_confirmation_delay_quantiles(spark: SparkSession, source_dir: str,
     ``percentile_approx`` keeps a bounded sketch per year whatever the number of rows;
     its rank error is at most 1/accuracy of the year's count.
     """
-    f = _year_end_statements(load(spark, source_dir, "filings"))
+    f = year_end_statements(load(spark, source_dir, "filings"))
     confirmed = sentinel_to_null("confirmed_at")
     f = f.where(confirmed.isNotNull())
     start = F.make_timestamp_ntz(F.year("period_date"), F.lit(12), F.lit(31), F.lit(0), F.lit(0), F.lit(0))
@@ -460,7 +461,7 @@ grades AS (
            coalesce(strftime(f.confirmed_at, '%d.%m.%Y'), 'No data') AS stat_confirm_date,
            CASE WHEN f.filing_id IS NULL THEN 1 WHEN f.confirmed_at IS NULL THEN 2
                 WHEN CAST(f.confirmed_at AS DATE) > make_date(y.period_year + 1, 1, 25) THEN 3 ELSE 0 END AS type,
-           y.period_year, e.entity_id, f.filing_id, {_k('e.full_name')} AS name_key
+           y.period_year, e.entity_id, f.filing_id, f.initiator_login, {_k('e.full_name')} AS name_key
     FROM eligible e CROSS JOIN years y
     LEFT JOIN filings_p f ON {_k('f.entity_name')} = {_k('e.full_name')} AND f.period_year = y.period_year
     LEFT JOIN lists l ON l.ek = {_k('e.enterprise')}
@@ -542,3 +543,16 @@ FROM (SELECT *, CASE WHEN confirmed_at = TIMESTAMP '1900-01-01 00:00:00' THEN NU
 WHERE coalesce(rtrim(filing_id, ' '), '') <> ''
   AND {_k('doc_type')} = 'vacation reserve calculation statement for accounting'
   AND month(period_date) = 12 AND day(period_date) = 31"""
+VIOLATIONS_BY_RESPONSIBLE_PERSON_SQL = _compliance_ctes([2024]) + f""",
+answers AS (
+    SELECT {_k('initiator_login')} AS login, type, 1 AS n FROM graded WHERE type IN (2, 3)
+    UNION ALL
+    SELECT s.login, 1 AS type, 1 AS n
+    FROM graded g LEFT JOIN (SELECT DISTINCT {_k('login')} AS login, {_k('enterprise')} AS ek FROM staff
+                             WHERE path IS NOT NULL AND login IS NOT NULL) s ON s.ek = {_k('g.predpr')}
+    WHERE g.type = 1
+)
+SELECT login, CAST(count(*) FILTER (WHERE type = 1) AS BIGINT) AS missing,
+       CAST(count(*) FILTER (WHERE type = 2) AS BIGINT) AS unconfirmed,
+       CAST(count(*) FILTER (WHERE type = 3) AS BIGINT) AS late, CAST(count(*) AS BIGINT) AS total
+FROM answers GROUP BY login"""
