@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reportkit.llm.columns import free_name, with_text_struct
 from reportkit.llm.text import ngram_hashes, plain_characters, slices
 
+#: Characters in a run, at most.
 RUN = 8
 #: One edit is allowed for so many characters of an item.
 CHARACTERS_PER_EDIT = 12
@@ -38,16 +39,46 @@ class Leaks:
     edits: np.ndarray
 
 
+def edits_allowed(lengths: np.ndarray) -> np.ndarray:
+    return lengths // CHARACTERS_PER_EDIT
+
+
 class ItemIndex:
-    """Benchmark items, indexed by their runs of characters. Items shorter than a run are left out."""
+    """Benchmark items, indexed by their runs of characters.
+
+    An item is looked for by runs short enough that any allowed edits leave one of them whole, so
+    items of a few characters have an index of their own. Items without a visible character are left out.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
+        codes, offsets = plain_characters(texts, collapse=True)
+        self.lengths = np.diff(offsets)
+        run = np.clip(self.lengths // (edits_allowed(self.lengths) + 1), 1, RUN)
+        shown = np.diff(np.concatenate([[0], np.cumsum(codes != 32)])[offsets]) > 0
+        self.parts = []
+        for size in np.unique(run[shown]).tolist():
+            items = np.flatnonzero(shown & (run == size))
+            self.parts.append((items, RunIndex(texts.take(pa.array(items)), size)))
+
+    def find(self, texts: pa.Array) -> Leaks:
+        """Every item in every text, once, with its smallest number of edits there."""
+        codes, offsets = plain_characters(texts, collapse=True)
+        found = [(items, part.find(codes, offsets)) for items, part in self.parts]
+        join = lambda arrays: np.concatenate([np.zeros(0, np.int64), *arrays])
+        return Leaks(join(leaks.rows for _, leaks in found), join(items[leaks.items] for items, leaks in found),
+                     join(leaks.edits for _, leaks in found))
+
+
+class RunIndex:
+    """Items that are looked for by runs of the same length."""
+
+    def __init__(self, texts: pa.Array, run: int) -> None:
+        self.run = run
         self.codes, self.offsets = plain_characters(texts, collapse=True)
         self.lengths = np.diff(self.offsets)
-        # no more edits than leave at least one shared run to look for
-        self.budget = np.clip(self.lengths // CHARACTERS_PER_EDIT, 0, np.maximum(0, self.lengths // RUN - 1))
-        self.least = self.lengths + 1 - RUN * (self.budget + 1)
-        hashes, at = ngram_hashes(self.codes, self.offsets, RUN)
+        self.budget = edits_allowed(self.lengths)
+        self.least = self.lengths + 1 - run * (self.budget + 1)
+        hashes, at = ngram_hashes(self.codes, self.offsets, run)
         order = np.argsort(hashes, kind="stable")
         self.runs, first = np.unique(hashes[order], return_index=True)
         self.firsts = np.append(first, len(hashes))
@@ -61,11 +92,9 @@ class ItemIndex:
     def _short(hashes: np.ndarray) -> np.ndarray:
         return (hashes & np.uint64((1 << 20) - 1)).astype(np.int64)
 
-    def find(self, texts: pa.Array) -> Leaks:
-        """Every item in every text, once, with its smallest number of edits there."""
+    def find(self, codes: np.ndarray, offsets: np.ndarray) -> Leaks:
         none = np.zeros(0, np.int64)
-        codes, offsets = plain_characters(texts, collapse=True)
-        hashes, at = ngram_hashes(codes, offsets, RUN)
+        hashes, at = ngram_hashes(codes, offsets, self.run)
         maybe = np.flatnonzero(self.sieve[self._short(hashes)])
         if not len(maybe) or not len(self.runs):
             return Leaks(none, none, none)
@@ -146,8 +175,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", benchm
     """Benchmark items contained in documents: `doc_id`, `item_id`, `edits` and `item_chars`.
 
     One row for each item that a row of `docs` contains with at most one edit per 12 characters,
-    ignoring case and runs of white space. Null and empty texts contain nothing; an item listed
-    twice is found twice.
+    ignoring case and runs of white space; items under 12 characters are found as they are. Null and
+    empty texts contain nothing; an item listed twice is found twice.
     """
     spark = docs.sparkSession
     source = docs.select("doc_id", F.col(text).alias("text"))

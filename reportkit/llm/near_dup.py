@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportkit.llm.columns import with_text_struct
+from reportkit.llm.columns import free_name, with_text_struct
 from reportkit.llm.components import components
 from reportkit.llm.text import mix, powers, shingle_hashes, slices, split_words
 from reportkit.session import work_dir
@@ -157,21 +157,15 @@ def _links_between_blocks(texts: DataFrame, families: DataFrame, inside: DataFra
             .applyInArrow(lambda table: _compare_group(table.select(["doc_id", "text"])), "a long, b long"))
 
 
-def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The group of near-duplicates that each document belongs to.
-
-    Returns one row per row of `docs` with a `doc_id`: `doc_id`, `n_shingles` (distinct shingles of
-    the lower-cased text) and `component_id`, the smallest `doc_id` reachable over links between
-    similar documents. Texts without words, and null texts, are linked with nothing.
-    """
-    spark = docs.sparkSession
+def _groups(texts: DataFrame) -> DataFrame:
+    """As `near_duplicate_groups`, for texts (`doc_id`, `text`) of which no two share a `doc_id`."""
+    spark = texts.sparkSession
     folder = work_dir(spark, "near-duplicates", fresh=True)
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-    texts = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = stored(with_text_struct(texts, "text", "d", "n_shingles long, set_key binary, bands array<long>", _describe, ["doc_id"])
                        .select("doc_id", "d.*"), "described")
     classes = stored(described.filter("n_shingles > 0").groupBy("set_key").agg(
@@ -188,7 +182,6 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     blocks = sized.groupBy("family").agg(_blocks_needed().alias("blocks"))
     families = stored(sized.join(blocks, "family").select(
         "doc_id", "family", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")), "families")
-    # a repeated row brings its text only once
     links = stored(texts.join(families, "doc_id").groupBy("family", "block").applyInArrow(
         lambda table: _compare_group(table.select(["doc_id", "text"])), "a long, b long"), "links")
     large = families.filter("blocks > 1")
@@ -202,23 +195,61 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
 
 
+def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+
+
+def _numbered(docs: DataFrame, row: str) -> DataFrame | None:
+    """`docs` with a number for each row in `row`, written so that it stays; None if no two rows share a `doc_id`."""
+    if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return None
+    folder = work_dir(docs.sparkSession, "numbered", fresh=True)
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered.write.parquet(folder)
+    return docs.sparkSession.read.schema(numbered.schema).parquet(folder)
+
+
+def near_duplicate_groups(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The group of near-duplicates that each document belongs to.
+
+    Returns one row per row of `docs` with a `doc_id`: `doc_id`, `n_shingles` (distinct shingles of
+    the lower-cased text) and `component_id`, the smallest `doc_id` reachable over links between
+    similar documents. Texts without words, and null texts, are linked with nothing. Rows that
+    share a `doc_id` are documents of their own: each is grouped by its own text.
+    """
+    texts = _texts(docs.filter(F.col("doc_id").isNotNull()), "doc_id", text)
+    numbered = _numbered(texts, "row")
+    if numbered is None:
+        return _groups(texts)
+    found = _groups(_texts(numbered, "row", "text")).withColumnRenamed("doc_id", "row").join(numbered.select("row", "doc_id"), "row")
+    smallest = found.groupBy("component_id").agg(F.min("doc_id").alias("smallest"))
+    return found.join(smallest, "component_id").select("doc_id", "n_shingles", F.col("smallest").alias("component_id"))
+
+
 def keep_first(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of `docs` without those that a near-duplicate with a smaller `doc_id` stands for.
+    """One row of each group of near-duplicates in `docs`: that with the smallest `doc_id`.
 
-    Of rows that share a `doc_id` one stays. Rows without a `doc_id` stay as they are.
+    A row goes only if one with an equal or similar text stays, also where rows share a `doc_id`. Rows
+    without a `doc_id` stay as they are, and so do texts without words.
     """
-    groups = near_duplicate_groups(docs, text)
-    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    if groups.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        return kept
-    return kept.filter(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).unionByName(kept.filter(F.col("doc_id").isNull()))
+    known = docs.filter(F.col("doc_id").isNotNull())
+    row = free_name(docs, "row")
+    numbered = _numbered(known, row)
+    if numbered is None:
+        copies = _groups(_texts(known, "doc_id", text)).filter("doc_id <> component_id").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = _groups(_texts(numbered, row, text)).select(F.col("doc_id").alias(row), F.col("component_id").alias("group"))
+    first = (numbered.select(row, "doc_id").join(groups, row).groupBy("group")
+             .agg(F.min(F.struct("doc_id", row))[row].alias(row)).select(row))
+    return (numbered.join(first, row, "left_semi").select(*docs.columns)
+            .unionByName(docs.filter(F.col("doc_id").isNull())))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and whether the document is the one to keep.
 
     Columns: `doc_id`, `n_shingles`, `component_id` (the smallest `doc_id` of the group) and `kept`.
+    One row per row of `documents`.
     """
     groups = near_duplicate_groups(spark.read.parquet(f"{source_dir}/documents.parquet"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -73,6 +73,18 @@ def test_one_document_of_each_group_stays(spark):
     assert near_dup.keep_first(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    first, other, third = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abc")
+    near = first.replace("a39", "b39")
+    groups = lambda rows: sorted(tuple(r) for r in near_dup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    kept = lambda rows: sorted(tuple(r) for r in near_dup.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    repeated = [(1, first), (2, near), (2, near)]
+    assert groups(repeated) == [(1, 36, 1), (2, 36, 1), (2, 36, 1)] and kept(repeated) == [(1, first)]
+    unrelated = [(1, first), (1, other), (2, third)]
+    assert groups(unrelated) == [(1, 36, 1), (1, 36, 1), (2, 36, 2)] and kept(unrelated) == unrelated
+    assert kept([(4, first), (3, other), (3, near), (3, ""), (5, near)]) == [(3, ""), (3, near), (3, other)]
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 540)] + [(7, 7), (8, 9), (9, 8)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -93,7 +105,7 @@ def test_leaks_equal_those_of_full_alignment():
     draw = random.Random(4)
     plain = lambda text: re.sub(" +", " ", text.lower())
     for _ in range(25):
-        items = ["".join(draw.choice("abcde ") for _ in range(draw.randint(5, 70))) for _ in range(5)]
+        items = ["".join(draw.choice("abcde ") for _ in range(draw.choice([1, 4, 7, 11, 12, 13, 15, 17, 23, 40, 70]))) for _ in range(5)]
         texts: list[str | None] = [None, ""]
         for _ in range(10):
             text = list(draw.choice(items))
@@ -105,7 +117,7 @@ def test_leaks_equal_those_of_full_alignment():
         wanted = {}
         for row, text in enumerate(texts):
             for number, item in enumerate(items):
-                if text and index.lengths[number] >= decontaminate.RUN and (n := _fewest_edits(plain(item), plain(text))) <= index.budget[number]:
+                if text and item.strip() and (n := _fewest_edits(plain(item), plain(text))) <= len(plain(item)) // 12:
                     wanted[row, number] = n
         found = index.find(pa.array(texts, pa.string()))
         assert {(a, b): c for a, b, c in zip(found.rows.tolist(), found.items.tolist(), found.edits.tolist())} == wanted
