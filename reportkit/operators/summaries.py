@@ -130,11 +130,12 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def placeholder_if_empty(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """``df``, or exactly one row of ``values`` when ``df`` has no rows.
 
-    The emptiness test reads at most one row per partition of ``df`` and stays lazy.
+    The emptiness test reads at most one row per partition of ``df`` and stays lazy. It looks at all
+    columns, so its shuffles are those of ``df`` itself and Spark runs them once.
     """
     spark = df.sparkSession
-    probe = df.select(F.lit(1).alias("_x")).limit(1)
-    lone = spark.range(1).join(probe, how="left_anti")
+    probe = df.select(F.xxhash64(*df.columns).alias("_x")).limit(1)
+    lone = spark.range(1).join(probe, F.col("_x").isNotNull(), "left_anti")
     types = dict(df.dtypes)
     row = lone.select(*[F.lit(values.get(c)).cast(types[c]).alias(c) for c in df.columns])
     return df.unionByName(row)

@@ -15,6 +15,8 @@ the events are salted across many tasks (``skew_split_join``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,12 @@ def repeated_cards(events: DataFrame, key) -> DataFrame:
     return repeated_keys(acts, ["_card"], distinct_col="event_id", min_count=2, count_name="activations")
 
 
+def linked_cards(cards: DataFrame) -> DataFrame:
+    """Cards by comparison key, with type and link."""
+    return cards.select(text_key("card_id").alias("_card"), "type_code", "type_name",
+                        described_link("server", "replica_id", "universal_id", "name").alias("link"))
+
+
 def access_update_rows(events: DataFrame, cards: DataFrame, period: Period | None,
                        filter_all_statuses: bool = False, salt_hot_cards: bool = False) -> DataFrame:
     """Kept (event, card) rows with the event's status and the report columns.
@@ -77,14 +85,16 @@ def access_update_rows(events: DataFrame, cards: DataFrame, period: Period | Non
     ev = period_events(events, period).withColumn("_card", text_key("card_id"))
     rep = repeated_cards(ev, F.col("_card")).select("_card", F.lit(True).alias("_repeated"))
 
-    cards_k = cards.select(
-        text_key("card_id").alias("_card"), "type_code", "type_name",
-        described_link("server", "replica_id", "universal_id", "name").alias("link"))
-    cards_k = cards_k.join(rep, "_card", "left")
+    cards_k = linked_cards(cards).join(rep, "_card", "left")
     if salt_hot_cards:
         joined = skew_split_join(ev, cards_k, ["_card"], "inner", salt_column="event_id", fraction=HOT_CARD_SHARE)
     else:
         joined = ev.join(cards_k, "_card", "inner")
+    return reported_rows(joined, filter_all_statuses)
+
+
+def reported_rows(joined: DataFrame, filter_all_statuses: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """The events that the report keeps, from events joined to their cards and to ``_repeated``."""
     repeated = F.coalesce(F.col("_repeated"), F.lit(False))
     type_ok = F.coalesce(text_in("type_code", REACTIVATION_TYPES), F.lit(False))
     keep_active = F.col("status_code") == ACTIVE
@@ -94,7 +104,7 @@ def access_update_rows(events: DataFrame, cards: DataFrame, period: Period | Non
     return joined.where(keep).select(
         "event_id", "status_code",
         decode_labels("type_code", TYPE_LABELS, MISSING_TYPE_LABEL).alias("type_label"),
-        "type_name", "link", "actor_name", F.lit(1).alias("cnt"))
+        "type_name", "link", "actor_name", F.lit(1).alias("cnt"), *extra)
 
 
 def access_updates(events: DataFrame, cards: DataFrame, period: Period = REPORT_PERIOD,

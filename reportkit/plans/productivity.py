@@ -11,6 +11,7 @@ of all documents is never sorted in one task. Totals are aggregates joined back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,8 +85,8 @@ def signoff_pairs(org: DataFrame, index: DataFrame, projects: DataFrame, approva
         "link1", "registration_number", F.col("confirmed_at").alias("statconfirmdate"))
 
 
-def approver_productivity(pairs: DataFrame) -> DataFrame:
-    """The productivity report: credited rows with totals, or one placeholder row.
+def credited_signoffs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The report's rows with credits and totals, each combination of the ``by`` columns a report of its own.
 
     The pairs are written once to the shared checkpoint folder, because four
     aggregates read them: the first row per document (``cnt``), the first row per
@@ -96,22 +97,29 @@ def approver_productivity(pairs: DataFrame) -> DataFrame:
     pairs = pairs.withColumn("_fio_key", text_key("fio")).checkpoint(eager=True)
     row_by_name = F.struct("_fio_key", "fio", "visa_id", "_unit")
     row_by_project = F.struct("_pk", "visa_id", "_unit")
-    first_per_project = pairs.groupBy("_pk").agg(F.min(row_by_name).alias("_first"))
-    credited = first_per_project.select("_first._fio_key")
-    per_name = credited.groupBy("_fio_key").agg(F.count(F.lit(1)).cast("long").alias("approver_total"))
-    first_per_name = pairs.groupBy("_fio_key").agg(F.min(row_by_project).alias("_first2"))
-    grand = first_per_project.agg(F.count(F.lit(1)).cast("long").alias("grand_total"))
-    rows = (pairs.join(first_per_project, "_pk")
-            .transform(lambda d: null_safe_join(d, first_per_name, ["_fio_key"]))
-            .transform(lambda d: null_safe_join(d, per_name, ["_fio_key"], "left")))
-    detail = attach_row(rows, grand).select(
-        "fio", "link_plus_fio",
+    first_per_project = pairs.groupBy(*by, "_pk").agg(F.min(row_by_name).alias("_first"))
+    credited = first_per_project.select(*by, "_first._fio_key")
+    per_name = credited.groupBy(*by, "_fio_key").agg(F.count(F.lit(1)).cast("long").alias("approver_total"))
+    first_per_name = pairs.groupBy(*by, "_fio_key").agg(F.min(row_by_project).alias("_first2"))
+    grand = first_per_project.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("grand_total"))
+    rows = (pairs.join(first_per_project, [*by, "_pk"])
+            .transform(lambda d: null_safe_join(d, first_per_name, [*by, "_fio_key"]))
+            .transform(lambda d: null_safe_join(d, per_name, [*by, "_fio_key"], "left")))
+    return (rows.join(grand, list(by)) if by else attach_row(rows, grand)).select(
+        *by, "fio", "link_plus_fio",
         (row_by_name == F.col("_first")).cast("int").alias("cnt"),
         (row_by_project == F.col("_first2")).cast("int").alias("cnt2"),
         "link1", "registration_number", "statconfirmdate",
         F.coalesce("approver_total", F.lit(0)).cast("long").alias("approver_total"), "grand_total")
-    return placeholder_if_empty(detail, {"fio": NO_DOCUMENTS, "cnt": 0, "cnt2": 0, "approver_total": 0,
-                                         "grand_total": 0})
+
+
+# The report's only row when there are no sign-offs.
+EMPTY_REPORT = {"fio": NO_DOCUMENTS, "cnt": 0, "cnt2": 0, "approver_total": 0, "grand_total": 0}
+
+
+def approver_productivity(pairs: DataFrame) -> DataFrame:
+    """The productivity report: credited rows with totals, or one placeholder row."""
+    return placeholder_if_empty(credited_signoffs(pairs), EMPTY_REPORT)
 
 
 def _pairs_for(spark: SparkSession, source_dir: str, period: Period | None) -> DataFrame:
