@@ -25,23 +25,21 @@ def containment_join(haystacks: DataFrame, haystack_col: str, needles: DataFrame
     by its length, so the work grows linearly with the data and never with
     haystacks x needles. Empty needles never match. Each pair appears once however
     often the needle occurs. Returns the haystack columns and the needle columns
-    (needle columns must not share names with haystack columns).
+    (needle columns must not share names with haystack columns). ``haystack_keys`` must
+    identify a haystack row.
     """
     norm = (lambda c: F.upper(c)) if ignore_case else (lambda c: c)
     nd = (needles
           .where(F.col(needle_col).isNotNull() & (F.length(needle_col) > 0))
-          .withColumn("_needle", norm(F.col(needle_col)))
-          .withColumn("_nlen", F.length("_needle")))
-    lengths = nd.select("_nlen").distinct()
-    hs = (haystacks
-          .where(F.col(haystack_col).isNotNull())
-          .withColumn("_hay", norm(F.col(haystack_col))))
+          .withColumn("_needle", norm(F.col(needle_col))))
+    lengths = nd.select(F.length("_needle").alias("_nlen")).distinct()
+    # only keys and substrings are multiplied and shuffled; the other columns join the matches
+    hs = haystacks.where(F.col(haystack_col).isNotNull()).select(*haystack_keys, norm(F.col(haystack_col)).alias("_hay"))
     cut = (hs.join(F.broadcast(lengths), F.length("_hay") >= F.col("_nlen"))
            .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_hay") - F.col("_nlen") + 1)))
-           .withColumn("_needle", F.substring(F.col("_hay"), F.col("_pos"), F.col("_nlen")))
-           .drop("_pos", "_hay"))
-    pairs = cut.join(nd.drop("_nlen"), ["_needle"], "inner")
-    return pairs.drop("_needle", "_nlen").dropDuplicates([*haystack_keys, *needle_keys])
+           .select(*haystack_keys, F.substring(F.col("_hay"), F.col("_pos"), F.col("_nlen")).alias("_needle")))
+    pairs = cut.join(nd, "_needle").drop("_needle").dropDuplicates([*haystack_keys, *needle_keys])
+    return haystacks.join(pairs, list(haystack_keys))
 
 
 def exists_flag(df: DataFrame, key, other: DataFrame, other_key, name: str) -> DataFrame:

@@ -102,6 +102,20 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnLike], name: str = "row_
         "_pid", "_local", "_off")
 
 
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Exact median of ``value`` per key, the mean of the two middle values of an even number.
+
+    Rows are numbered in the order of keys and values, and the middle ones are read off by number,
+    so the largest group is spread over as many tasks as its size needs. NULL keys form groups, NULL
+    values take no part.
+    """
+    numbered = number_rows(df.where(F.col(value).isNotNull()).select(*keys, value), [*keys, value], "_n")
+    sizes = numbered.groupBy(*keys).agg(F.min("_n").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    place = F.col("_n") - F.col("_first")
+    middle = place.isin(F.expr("(_size - 1) DIV 2"), F.expr("_size DIV 2"))
+    return null_safe_join(numbered, sizes, keys).where(middle).groupBy(*keys).agg(F.avg(value).alias(name))
+
+
 def flag_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], name: str) -> DataFrame:
     """Integer flag: 1 on the first row of each key in ``order_by`` order, else 0.
 

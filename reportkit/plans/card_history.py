@@ -1,5 +1,5 @@
-"""What the status feed tells about cards over time: validity intervals, month-end stock, and
-months whose access-update report was incomplete when it was first run.
+"""What the status feed tells about cards over time: validity intervals, moves between statuses,
+month-end stock, neglected cards, and months whose report was incomplete when it was first run.
 
 One card can hold a tenth of all events. Its history is cut by time (``operators.runs``), and the
 counts are summed per card, month and status before anything is joined to the cards.
@@ -7,14 +7,17 @@ counts are summed per card, month and status before anything is joined to the ca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from reportkit.functions.periods import month_start
+from reportkit.functions.periods import date_literal, month_start, ts_literal
 from reportkit.functions.rules import decode_labels
-from reportkit.functions.text import text_in, text_key, upper_key
+from reportkit.functions.text import described_link, text_in, text_key, upper_key
+from reportkit.operators.dedup import null_safe_join
 from reportkit.operators.runs import run_intervals
+from reportkit.operators.summaries import exact_median
 from reportkit.plans.access_updates import ACTIVE, MISSING_TYPE_LABEL, PUT_IN_FORCE, REACTIVATION_TYPES, TYPE_LABELS
 from reportkit.plans.ingest import split_feed
 from reportkit.sources import load
@@ -97,6 +100,46 @@ def access_update_restatements(spark: SparkSession, source_dir: str) -> DataFram
     return restated_months(history, load(spark, source_dir, "resource_cards"))
 
 
+def status_transitions(intervals: DataFrame, cards: DataFrame) -> DataFrame:
+    """How often and after how long cards of each type went from one status to another."""
+    label = decode_labels("type_code", TYPE_LABELS, MISSING_TYPE_LABEL)
+    typed = cards.groupBy(upper_key("card_id").alias("card")).agg(F.min_by(label, "card_id").alias("type_label"))
+    after = intervals.select("card", F.col("valid_from").alias("valid_to"), F.col("status_code").alias("to_status"))
+    moves = (intervals.where(F.col("valid_to").isNotNull()).join(after, ["card", "valid_to"]).join(typed, "card", "left")
+             .select("type_label", F.col("status_code").alias("from_status"), "to_status", "card",
+                     (F.timestamp_diff("MICROSECOND", F.col("valid_from"), F.col("valid_to")) / F.lit(3.6e9)).alias("hours")))
+    keys = ["type_label", "from_status", "to_status"]
+    per_card = moves.groupBy(*keys, "card").count()
+    counts = per_card.groupBy(*keys).agg(F.sum("count").alias("transitions"), F.count(F.lit(1)).alias("cards"))
+    return null_safe_join(counts, exact_median(moves, keys, "hours", "median_hours"), keys)
+
+
+def card_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves between statuses by resource type, to find where cards get stuck or go in circles."""
+    # the intervals are read three times
+    intervals = card_status_intervals(spark, source_dir).checkpoint(eager=True)
+    return status_transitions(intervals, load(spark, source_dir, "resource_cards"))
+
+
+def neglected_cards(history: DataFrame, cards: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Cards of the reported types that are in force at ``as_of``, with their last activation."""
+    event = F.struct("created_at", "event_id", "status_code", "actor_name")
+    last = (history.where(F.col("created_at") < ts_literal(as_of)).groupBy(text_key("card_id").alias("_card"))
+            .agg(F.max(event)["status_code"].alias("_status"), F.max(F.when(F.col("status_code") == ACTIVE, event)).alias("_act")))
+    in_force = last.where(F.col("_status").isin(ACTIVE, PUT_IN_FORCE))
+    return (cards.where(text_in("type_code", REACTIVATION_TYPES)).withColumn("_card", text_key("card_id")).join(in_force, "_card")
+            .select("card_id", decode_labels("type_code", TYPE_LABELS, MISSING_TYPE_LABEL).alias("type_label"),
+                    described_link("server", "replica_id", "universal_id", "name").alias("link"),
+                    F.col("_act.created_at").alias("updated_at"), F.col("_act.actor_name").alias("actor_name"),
+                    F.datediff(date_literal(as_of.date()), F.to_date("_act.created_at")).alias("days_since_update")))
+
+
+def access_cards_due_for_update(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2025, 4, 11)) -> DataFrame:
+    """Access resources in force with the days since their last activation, for reminders to their owners."""
+    history, _ = split_feed(load(spark, source_dir, "status_events"))
+    return neglected_cards(history, load(spark, source_dir, "resource_cards"), as_of)
+
+
 # DuckDB statements of what these queries return.
 _HISTORY_SQL = """
 WITH history AS (
@@ -152,3 +195,22 @@ SELECT month, type_label, CAST(count(*) FILTER (WHERE first) AS BIGINT) AS first
        CAST(count(*) FILTER (WHERE NOT first AND status_code = 20) AS BIGINT) AS late_activations,
        CAST(count(*) FILTER (WHERE NOT first AND status_code = 190) AS BIGINT) AS late_reactivations
 FROM reported WHERE now GROUP BY ALL"""
+
+CARD_STATUS_TRANSITIONS_SQL = _INTERVALS_SQL + """,
+labels AS (SELECT upper(rtrim(card_id, ' ')) AS card, arg_min(type_label, card_id) AS type_label
+           FROM resource_cards JOIN typed ON typed.card = upper(rtrim(card_id, ' ')) GROUP BY 1)
+SELECT type_label, i.status_code AS from_status, n.status_code AS to_status, CAST(count(*) AS BIGINT) AS transitions,
+       CAST(count(DISTINCT i.card) AS BIGINT) AS cards, median(epoch_us(i.valid_to) - epoch_us(i.valid_from)) / 3.6e9 AS median_hours
+FROM intervals i JOIN intervals n ON n.card = i.card AND n.valid_from = i.valid_to LEFT JOIN labels l ON l.card = i.card
+GROUP BY ALL"""
+
+ACCESS_CARDS_DUE_FOR_UPDATE_SQL = _HISTORY_SQL + """,
+past AS (SELECT * FROM history WHERE created_at < TIMESTAMP '2025-04-11'),
+latest AS (SELECT DISTINCT ON (card) card, status_code FROM past ORDER BY card, created_at DESC, event_id DESC),
+activated AS (SELECT DISTINCT ON (card) card, created_at, actor_name FROM past WHERE status_code = 20
+              ORDER BY card, created_at DESC, event_id DESC)
+SELECT c.card_id, CASE rtrim(c.type_code, ' ') WHEN '1' THEN 'Information access' ELSE 'Object access' END AS type_label,
+       '<A HRef="Notes://' || c.server || '/' || c.replica_id || '/0/' || c.universal_id || '">' || c.name || '</A>' AS link,
+       a.created_at AS updated_at, a.actor_name, CAST(DATE '2025-04-11' - CAST(a.created_at AS DATE) AS INTEGER) AS days_since_update
+FROM resource_cards c JOIN latest l ON l.card = upper(rtrim(c.card_id, ' ')) LEFT JOIN activated a ON a.card = l.card
+WHERE rtrim(c.type_code, ' ') IN ('1', '2') AND l.status_code IN (20, 190)"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import statistics
 from collections import deque
 
 from pyspark.sql import Window
@@ -13,7 +14,7 @@ from reportkit.operators.dedup import earliest_per_key, fold_distinct, null_safe
 from reportkit.operators.graph import reachable_pairs
 from reportkit.operators.joins import containment_join, exists_flag, hot_keys, skew_split_join
 from reportkit.operators.summaries import (
-    cross_tab, flag_first, group_total, number_rows, ordered_concat, placeholder_if_empty, repeated_keys,
+    cross_tab, exact_median, flag_first, group_total, number_rows, ordered_concat, placeholder_if_empty, repeated_keys,
     subtotals,
 )
 
@@ -156,3 +157,14 @@ def test_skew_split_join_equals_plain_join_with_a_hot_key(spark):
         got = spark_rows(skew_split_join(big, small, ["k"], how, salt_column="id", fraction=0.2, salts=4))
         want = spark_rows(big.join(small, ["k"], how))
         assert got == want
+
+
+def test_exact_median_of_large_small_and_null_groups(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "a", "b", None]), rng.choice([1, 2]), rng.choice([None, *range(50)])) for _ in range(400)] + [("c", 1, 7), ("d", 1, None)]
+    groups: dict = {}
+    for k, m, v in rows:
+        if v is not None:
+            groups.setdefault((k, m), []).append(v)
+    df = spark.createDataFrame(rows, "k string, m int, v int")
+    assert {(r.k, r.m): r.mid for r in exact_median(df, ["k", "m"], "v", "mid").collect()} == {g: statistics.median(v) for g, v in groups.items()}
