@@ -188,7 +188,8 @@ def page_captures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and return what they hold for each page.
 
     Columns: `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to`, and the place in
-    the capture history (`url_key`, `captured_at`). Archives stay in the shared working folder.
+    the capture history (`url_key`, `captured_at`). Archives stay in the shared working folder. A page
+    stored twice is archived twice: both are responses if no page with a larger ID has the payload.
     """
     folder = work_dir(spark, "archives", fresh=True)
     write_archives(spark.read.parquet(f"{source_dir}/pages.parquet"), folder)
