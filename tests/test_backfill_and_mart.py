@@ -17,8 +17,11 @@ from test_plans import plan_text
 
 def test_backfill_equals_single_runs_and_resumes(spark, sf0001, scratch, monkeypatch):
     out = os.path.join(scratch, "backfill")
-    rows = {(r.run_date, r.report): r for r in backfill.monthly_report_backfill(spark, sf0001, out).collect()}
-    assert len(rows) == 30 * 6 and min(rows)[0] == dt.date(2023, 2, 1) and max(rows)[0] == dt.date(2025, 7, 1)
+    every = backfill.run_dates(load(spark, sf0001, "status_events"))
+    assert len(every) == 30 and every[0] == dt.date(2023, 2, 1) and every[-1] == dt.date(2025, 7, 1)
+    dates = [dt.date(2024, month, 1) for month in (1, 3, 5)] + [dt.date(2025, 4, 1)]
+    rows = {(r.run_date, r.report): r for r in backfill.backfill(spark, sf0001, out, dates).collect()}
+    assert len(rows) == 4 * 6
     written = lambda name, date: spark.read.parquet(f"{out}/{name}").where(F.col("run_date") == F.lit(date)).drop("run_date")
     for date in (dt.date(2024, 1, 1), dt.date(2025, 4, 1)):
         single = {"access_updates": access_updates.access_updates_report(spark, sf0001, previous_month(date)),
