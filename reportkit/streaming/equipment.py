@@ -1,7 +1,8 @@
 """The current-equipment table kept up to date from a stream of version records.
 
 Each micro-batch is applied with the batch upsert, using the micro-batch id as the
-state version, so a replayed micro-batch rebuilds the same version.
+state version, so a replayed micro-batch rebuilds the same version. It touches only the parts of
+the state that its records fall into.
 """
 
 from __future__ import annotations
