@@ -65,9 +65,12 @@ def resolve(facts: DataFrame, link: Link, dimension: DataFrame) -> DataFrame:
 
 
 def build_mart(tables: Mapping[str, DataFrame], database: str, buckets: int | None = None) -> DataFrame:
-    """Write the fact tables to ``database``, replacing earlier ones; return linked and unlinked rows per link."""
+    """Write the fact tables to ``database``, replacing earlier ones; return linked and unlinked rows per link.
+
+    Tables have as many buckets as the session runs tasks at once, unless ``buckets`` says otherwise.
+    """
     spark = tables["status_events"].sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or spark.sparkContext.defaultParallelism
     counts = []
     for fact, rows in fact_rows(tables).items():
         links = FACT_LINKS[fact]

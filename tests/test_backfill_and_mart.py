@@ -62,8 +62,8 @@ def test_emptied_run_dates_lose_their_rows(spark, scratch):
     assert {(r.run_date, r.v) for r in spark.read.parquet(path).collect()} == {(dates[1], i) for i in range(3)}
 
 
-def test_mart_keeps_every_fact_and_joins_without_moving_it(spark, sf0001):
-    spark.sql("CREATE DATABASE IF NOT EXISTS mart_check")
+def test_mart_keeps_every_fact_and_joins_without_moving_it(spark, sf0001, scratch):
+    spark.sql(f"CREATE DATABASE mart_check LOCATION '{scratch}/mart'")
     links = mart.reporting_mart_build(spark, sf0001, "mart_check")
     assert links.where("linked + unlinked <> rows").isEmpty() and links.count() == 5
     signoffs = spark.table("mart_check.signoffs")
