@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportkit.llm.columns import free_name, with_text_struct
-from reportkit.llm.text import ngram_hashes, plain_characters, slices
+from reportkit.llm.text import ngram_hashes, plain_characters, slices, windows
 
 #: Characters in a run, at most.
 RUN = 8
@@ -63,10 +63,21 @@ class ItemIndex:
     def find(self, texts: pa.Array) -> Leaks:
         """Every item in every text, once, with its smallest number of edits there."""
         codes, offsets = plain_characters(texts, collapse=True)
-        found = [(items, part.find(codes, offsets)) for items, part in self.parts]
-        join = lambda arrays: np.concatenate([np.zeros(0, np.int64), *arrays])
-        return Leaks(join(leaks.rows for _, leaks in found), join(items[leaks.items] for items, leaks in found),
-                     join(leaks.edits for _, leaks in found))
+        reach = int((self.lengths + edits_allowed(self.lengths)).max(initial=0))  # an item's occurrence is no longer
+        rows, found, edits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for bounds, texts_of in windows(offsets, reach):
+            for items, part in self.parts:
+                leaks = part.find(codes[bounds[0] : bounds[-1]], bounds - bounds[0])
+                rows.append(texts_of[leaks.rows])
+                found.append(items[leaks.items])
+                edits.append(leaks.edits)
+        rows, found, edits = (np.concatenate(x) for x in (rows, found, edits))
+        # neighbouring windows may both hold an item
+        order = np.lexsort((edits, found, rows))
+        rows, found, edits = rows[order], found[order], edits[order]
+        first = np.ones(len(rows), bool)
+        first[1:] = (rows[1:] != rows[:-1]) | (found[1:] != found[:-1])
+        return Leaks(rows[first], found[first], edits[first])
 
 
 class RunIndex:

@@ -7,6 +7,7 @@ and all of them are learned together with the softmax layer by stochastic gradie
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reportkit.llm.columns import with_text_struct
 from reportkit.llm.labelled import held_out, training_texts
-from reportkit.llm.text import characters, ngram_hashes, shingle_hashes, split_words
+from reportkit.llm.text import character_ngrams, characters, mix, powers, word_hashes
 
 BUCKETS = 1 << 16
 DIMENSIONS = 8
@@ -27,28 +28,26 @@ TRAINING_ROWS = 4000
 GOOD_FROM = 0.3
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every feature of every text, and the text it belongs to.
+def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]:
+    """Bucket of each feature, the text it belongs to, and how often it counts; a long text's come in several parts.
 
     Features are words, character n-grams, and, under a hash of their own, runs of three words
     that occurred in the text before: boilerplate repeats whole runs, prose does not.
     """
-    words = split_words(texts)
-    owner = np.repeat(np.arange(len(texts)), words.counts)
-    found = [(words.hashes(), owner)]
-    runs, at = shingle_hashes(words, 3)
-    order = np.lexsort((runs, owner[at]))
-    same = (np.diff(runs[order]) == 0) & (np.diff(owner[at][order]) == 0)
-    again = owner[at][order[1:][same]]
+    hashes, owner = word_hashes(texts)
+    yield _bucket(hashes), owner, 1
+    at = np.flatnonzero(owner[2:] == owner[:-2])
+    runs = mix(sum(hashes[at + k] * factor for k, factor in enumerate(powers(3)))) ^ mix(owner[at].astype(np.uint64))
+    _, first = np.unique(runs, return_index=True)
+    again = np.bincount(owner[at], minlength=len(texts)) - np.bincount(owner[at[first]], minlength=len(texts))
     # as many as a run has other features, so that repetition weighs as much as wording
-    found.append((np.full(len(again) * 8, 1, np.uint64), np.repeat(again, 8)))
-    codes, offsets = characters(texts)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    for size in NGRAM_SIZES:
-        hashes, at = ngram_hashes(codes, offsets, size)
-        found.append((hashes, text_of[at]))
-    buckets, owners = (np.concatenate(x) for x in zip(*found))
-    return (buckets % np.uint64(BUCKETS)).astype(np.int32), owners
+    yield np.full(len(texts), 1, np.int32), np.arange(len(texts)), again * 8
+    for hashes, owner in character_ngrams(*characters(texts), NGRAM_SIZES):
+        yield _bucket(hashes), owner, 1
+
+
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(BUCKETS)).astype(np.int32)
 
 
 @dataclass
@@ -60,16 +59,23 @@ class QualityModel:
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Probability that a text is good; a text without features gets the bias alone."""
-        buckets, owners = features(texts)
-        total = np.bincount(owners, self.weights[buckets], len(texts))
-        count = np.maximum(1, np.bincount(owners, minlength=len(texts)))
+        total, count = np.zeros(len(texts)), np.zeros(len(texts))
+        for buckets, owners, times in features(texts):
+            total += np.bincount(owners, self.weights[buckets] * times, len(texts))
+            count += np.bincount(owners, np.broadcast_to(times, len(owners)), len(texts))
+        count = np.maximum(1, count)
         return {"score": 1 / (1 + np.exp(-np.clip(self.bias + total / count, -30, 30)))}
 
 
 def _counted(texts: pa.Array) -> dict[str, list]:
     """Each text's distinct buckets and their shares of its features, packed as bytes."""
-    buckets, owners = features(texts)
-    keys, times = np.unique(owners.astype(np.int64) * BUCKETS + buckets, return_counts=True)
+    found = []
+    for buckets, owners, times in features(texts):
+        keys, where = np.unique(owners.astype(np.int64) * BUCKETS + buckets, return_inverse=True)
+        found.append((keys, np.bincount(where, np.broadcast_to(times, len(where)), len(keys))))
+    keys, times = (np.concatenate(x) for x in zip(*found))
+    keys, where = np.unique(keys[times > 0], return_inverse=True)
+    times = np.bincount(where, times[times > 0], len(keys))
     cuts = np.searchsorted(keys, np.arange(len(texts) + 1) * BUCKETS)
     ids, times = (keys % BUCKETS).astype(np.uint16), times.astype(np.float32)
     return {"ids": [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],

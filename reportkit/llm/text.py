@@ -7,15 +7,17 @@ carriage return, so no multi-byte character is ever cut. A null text counts as a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text that one step works on; a single longer text is still taken whole.
+#: Bytes of text that one step works on. `slices` leaves longer texts whole, `stretches` and `windows` cut them.
 SLICE_BYTES = 1 << 19
+_GAP = re.compile(rb"[\t-\r ]+")
 
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
@@ -52,6 +54,42 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             yield batch.slice(start, end - start)
 
 
+def stretches(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The texts in order, with the row of each; texts over twice `limit` bytes come in stretches of about `limit`.
+
+    A stretch ends before a word, so neither words nor runs of white space are cut, however long they are.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    start = 0
+    for row in [*np.flatnonzero(sizes > 2 * limit).tolist(), len(texts)]:
+        if start < row or not len(texts):
+            yield texts.slice(start, row - start), np.arange(start, row)
+        if row < len(texts):
+            text, at = memoryview(texts[row].as_buffer()), 0
+            while at < len(text):
+                gap = _GAP.search(text, at + limit)
+                end = gap.end() if gap else len(text)
+                yield pa.array([bytes(text[at:end])], pa.large_binary()), np.array([row])
+                at = end
+        start = row + 1
+
+
+def windows(offsets: np.ndarray, overlap: int, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Offsets of the texts in order, with the row of each; longer texts come in windows.
+
+    Windows start every `limit` characters and reach `overlap` characters into the next one. So each run
+    of `overlap + 1` characters lies in exactly one window, and shorter ones in at least one.
+    """
+    sizes, start = np.diff(offsets), 0
+    for row in [*np.flatnonzero(sizes > limit + overlap).tolist(), len(sizes)]:
+        if start < row:
+            yield offsets[start : row + 1], np.arange(start, row)
+        if row < len(sizes):
+            for at in range(int(offsets[row]), int(offsets[row + 1]), limit):
+                yield np.array([at, min(at + limit + overlap, offsets[row + 1])]), np.array([row])
+        start = row + 1
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts in one byte array, and the offsets at which each starts and the last ends."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
@@ -133,13 +171,33 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), at
 
 
-def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all texts in one array, and the offsets at which each text starts and the last ends."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the text it belongs to."""
+    found = []
+    for part, rows in stretches(texts):
+        words = split_words(part)
+        found.append((words.hashes(), np.repeat(rows, words.counts)))
+    hashes, owners = zip(*found)
+    return np.concatenate(hashes), np.concatenate(owners)
+
+
+def _decoded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     decoded = [(t or b"").decode("utf-8", "replace") for t in texts.cast(pa.large_binary()).to_pylist()]
     codes = np.frombuffer("".join(decoded).encode("utf-32-le", "surrogatepass"), np.uint32)
     return codes, np.concatenate([[0], np.cumsum([len(t) for t in decoded])]).astype(np.int64)
 
 
+def characters(texts: pa.Array, decode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]] = _decoded) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts in one array, and the offsets at which each text starts and the last ends."""
+    found = [(*decode(part), rows) for part, rows in stretches(texts)]
+    if len(found) == 1:
+        return found[0][:2]
+    codes, offsets, rows = zip(*found)
+    sizes = np.zeros(len(texts), np.int64)
+    np.add.at(sizes, np.concatenate(rows), np.concatenate([np.diff(o) for o in offsets]))
+    return np.concatenate(codes), np.concatenate([[0], np.cumsum(sizes)])
+
+
 def _plain_letters() -> np.ndarray:
     """Lower-case forms of the Latin code points, and a space for every ASCII white space."""
     lower = [chr(code).lower() for code in range(0x250)]
@@ -153,15 +211,18 @@ _PLAIN = _plain_letters()
 
 def plain_characters(texts: pa.Array, collapse: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """As `characters`, with Latin letters in lower case and white space as spaces; `collapse` leaves one of several."""
-    codes, offsets = characters(texts)
-    latin = codes < len(_PLAIN)
-    codes = np.where(latin, _PLAIN[np.where(latin, codes, 0)], codes)
-    if not collapse:
-        return codes, offsets
-    kept = np.ones(len(codes), bool)
-    kept[1:] = (codes[1:] != 32) | (codes[:-1] != 32)
-    kept[offsets[:-1][offsets[:-1] < len(codes)]] = True
-    return codes[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+    def decode(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        codes, offsets = _decoded(part)
+        latin = codes < len(_PLAIN)
+        codes = np.where(latin, _PLAIN[np.where(latin, codes, 0)], codes)
+        if not collapse:
+            return codes, offsets
+        kept = np.ones(len(codes), bool)
+        kept[1:] = (codes[1:] != 32) | (codes[:-1] != 32)
+        kept[offsets[:-1][offsets[:-1] < len(codes)]] = True
+        return codes[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+    return characters(texts, decode)
 
 
 def ngram_hashes(codes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,3 +237,11 @@ def ngram_hashes(codes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.
         inside[np.maximum(offsets[1:] - k, offsets[:-1])[offsets[1:] > offsets[:-1]]] = False
     at = np.flatnonzero(inside[:n])
     return mix(total[at]), at
+
+
+def character_ngrams(codes: np.ndarray, offsets: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all runs of each of `sizes` characters, and their texts, a bounded number at a time."""
+    for size in sizes:
+        for bounds, rows in windows(offsets, size - 1):
+            hashes, at = ngram_hashes(codes[bounds[0] : bounds[-1]], bounds - bounds[0], size)
+            yield hashes, np.repeat(rows, np.diff(bounds))[at]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reportkit.llm.columns import free_name, with_text_struct
 from reportkit.llm.labelled import held_out, training_texts
-from reportkit.llm.text import mix, ngram_hashes, plain_characters, slices
+from reportkit.llm.text import character_ngrams, mix, plain_characters, slices
 
 NGRAM_SIZES = (4, 5, 6)
 #: Labelled texts used for training at most, and n-grams that the model keeps.
@@ -27,12 +27,19 @@ KEPT_NGRAMS = 4096
 TOXIC_FROM = 0.5
 
 
-def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all character n-grams, Latin letters in lower case and white space alike, and their texts."""
-    codes, offsets = plain_characters(texts)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    found = [ngram_hashes(codes, offsets, size) for size in NGRAM_SIZES]
-    return np.concatenate([h for h, _ in found]), np.concatenate([text_of[at] for _, at in found])
+def ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of all character n-grams, Latin letters in lower case and white space alike, and their texts, in parts."""
+    return character_ngrams(*plain_characters(texts), NGRAM_SIZES)
+
+
+def distinct_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of each text, each once, and their texts."""
+    def once(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, first = np.unique(hashes ^ mix(owners.astype(np.uint64)), return_index=True)
+        return hashes[first], owners[first]
+
+    hashes, owners = zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *(once(*part) for part in ngrams(texts)))
+    return once(np.concatenate(hashes), np.concatenate(owners))
 
 
 @dataclass
@@ -49,11 +56,13 @@ class ToxicityModel:
 
     def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts and the model's n-grams in them, each pair once."""
-        hashes, owners = ngrams(texts)
-        maybe = np.flatnonzero(self.sieve[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
-        place = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), max(0, len(self.hashes) - 1))
-        real = self.hashes[place] == hashes[maybe] if len(self.hashes) else np.zeros(len(maybe), bool)
-        pairs = np.unique(owners[maybe[real]] * np.int64(len(self.hashes) or 1) + place[real])
+        pairs = [np.zeros(0, np.int64)]
+        for hashes, owners in ngrams(texts):
+            maybe = np.flatnonzero(self.sieve[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
+            place = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), max(0, len(self.hashes) - 1))
+            real = self.hashes[place] == hashes[maybe] if len(self.hashes) else np.zeros(len(maybe), bool)
+            pairs.append(np.unique(owners[maybe[real]] * np.int64(len(self.hashes) or 1) + place[real]))
+        pairs = np.unique(np.concatenate(pairs))
         return pairs // (len(self.hashes) or 1), pairs % (len(self.hashes) or 1)
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
@@ -78,11 +87,9 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Texts with each n-gram, by label, over one partition."""
     hashes, counts = [], []
     for part in slices(batches, "text"):
-        found, owners = ngrams(part["text"])
-        # one entry for each n-gram of a text, however often it occurs there
-        _, first = np.unique(found ^ mix(owners.astype(np.uint64)), return_index=True)
-        toxic = part["label"].to_numpy(zero_copy_only=False)[owners[first]] == 1
-        found, summed = _add_up([found[first]], [np.stack([~toxic, toxic])])
+        found, owners = distinct_ngrams(part["text"])
+        toxic = part["label"].to_numpy(zero_copy_only=False)[owners] == 1
+        found, summed = _add_up([found], [np.stack([~toxic, toxic])])
         hashes.append(found)
         counts.append(summed)
         if sum(map(len, hashes)) > _HELD_NGRAMS:
