@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reportkit.llm import quality, sharding, token_files, tool_calls, toxicity, warc
@@ -55,6 +57,33 @@ def test_archives_return_what_was_written(spark, scratch):
     assert next(r for r in rows if r.page_id == 3).payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_captures_are_ordered_by_time_and_fetched_alone(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "CAPTURES_PER_RANGE", 20)
+    # made-up captures: one page most of the time, at times that do not follow the order of the rows
+    pages = [(i, f"http://a.org/{'x' if i % 5 else i}", f"{i} " * (i * 300), f"20{i * 37 % 100:02}-01-01T00:00:00Z") for i in range(100)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string, at string").repartition(3)
+    warc.write_archives(rows, f"{scratch}/warc", F.col("at"))
+    found = warc.capture_history(spark, f"{scratch}/warc").collect()
+    assert [(r.url_key, r.captured_at, r.page_id) for r in found] == sorted((warc.url_key(url), at, page) for page, url, _, at in pages)
+    assert all(r.intact for r in found)
+    files = {r.archive: open(f"{scratch}/warc/{r.archive}", "rb").read() for r in found}
+    for r in found:
+        _, headers, block = next(warc.archived_records(files[r.archive][r.offset :]))
+        assert headers["warc-record-id"] == f"<urn:page:{r.page_id}>" and block.endswith(pages[r.page_id][2].encode())
+    assert all(gzip.decompress(data).count(b"WARC/1.1\r\n") == sum(r.archive == name for r in found) for name, data in files.items())
+
+
+def test_archives_compressed_as_a_whole_are_read_and_damage_is_told(spark, tmp_path):
+    # made-up records, the second with a digest that its payload does not have
+    record = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Date: 2020\r\nContent-Length: {}\r\n{}\r\n{}\r\n\r\n"
+    block = "HTTP/1.1 200 OK\r\n\r\nbody"
+    texts = [record.format("warcinfo", 2, "", "hi"), record.format("response", len(block), "WARC-Payload-Digest: sha1:AAAA\r\n", block),
+             record.format("response", len(block), "", block)]
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress("".join(texts).encode()))
+    found = warc.capture_history(spark, str(tmp_path)).collect()
+    assert [(r.record, r.offset, r.payload_bytes, r.intact) for r in found] == [(1, 0, 4, False), (2, 0, 4, True)]
+
+
 def test_loser_tree_merges_any_number_of_runs():
     draw = random.Random(1)
     for count in range(9):
