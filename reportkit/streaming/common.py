@@ -19,6 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reportkit.sources import SCHEMAS
 from reportkit.sources.sinks import read_table
 
+#: Micro-batches from one whole table in a compacted changelog to the next.
+COMPACT_EVERY = 20
+
 
 def read_feed(spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int | None = None
               ) -> DataFrame:
@@ -46,20 +49,48 @@ def write_changelog(batch: DataFrame, path: str, batch_id: int, partition_by: Se
     writer.parquet(f"{path}/_batch={batch_id}")
 
 
-def changelog_current(spark: SparkSession, path: str, keys: Sequence[str],
-                      only: DataFrame | None = None) -> DataFrame | None:
-    """Latest row per key over all micro-batches written to the changelog at ``path``.
+def _latest(log: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row of each key with the greatest ``order``, without that column."""
+    values = [c for c in log.columns if c not in keys and c != order]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def write_compacted_changelog(batch: DataFrame, path: str, batch_id: int, keys: Sequence[str],
+                              partition_by: Sequence[str] = (), every: int = COMPACT_EVERY) -> int:
+    """Write a micro-batch's changed rows; every ``every``-th micro-batch writes the whole current table instead.
+
+    Returns the micro-batch from which on the changelog holds every key, for ``changelog_current``:
+    however long the stream has run, a reader needs one whole table and fewer than ``every`` changes to it.
+    A replayed micro-batch starts from those before it, so it writes the same rows again.
+    """
+    whole = batch_id - batch_id % every
+    if 0 < whole == batch_id:
+        earlier = changelog_current(batch.sparkSession, path, keys, since=batch_id - every, before=batch_id)
+        if earlier is not None:
+            both = earlier.withColumn("_age", F.lit(0)).unionByName(batch.withColumn("_age", F.lit(1)))
+            batch = _latest(both, keys, "_age")
+    write_changelog(batch, path, batch_id, partition_by)
+    return whole
+
+
+def changelog_current(spark: SparkSession, path: str, keys: Sequence[str], only: DataFrame | None = None,
+                      since: int = 0, before: int | None = None) -> DataFrame | None:
+    """Latest row per key over the micro-batches written to the changelog at ``path``.
 
     ``only`` restricts the result to keys matching its rows (a semi join on its columns).
+    Micro-batches before ``since`` and those from ``before`` on are not read.
     """
     log = read_table(spark, path)
     if log is None:
         return None
+    if since:
+        log = log.where(F.col("_batch") >= since)
+    if before is not None:
+        log = log.where(F.col("_batch") < before)
     if only is not None:
         log = log.join(only, list(only.columns), "left_semi")
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _latest(log, keys, "_batch")
 
 
 def start(query_writer, checkpoint: str, available_now: bool = True, state_partitions: int | None = None

@@ -3,8 +3,9 @@
 The stream aggregates at the (signer, month, document) grain in the state store and
 emits the pairs each micro-batch changed. The micro-batch then recomputes the counts
 of only the (signer, month) keys it touched, from the current pair table (reading only
-the touched months, by partition), and writes them to the counts changelog. Both writes are keyed by the micro-batch id, so a
-replayed micro-batch rewrites the same files.
+the touched months, by partition), and writes them to the counts changelog. The pair table is
+compacted regularly, so what a micro-batch reads does not grow with the stream's age. Both writes
+are keyed by the micro-batch id, so a replayed micro-batch rewrites the same files.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from reportkit.functions.periods import month_start
 from reportkit.functions.text import text_key
 from reportkit.plans.productivity import FIRST_LEVEL
-from reportkit.streaming.common import changelog_current, read_feed, run_until_caught_up, start, write_changelog
+from reportkit.streaming.common import (
+    changelog_current, read_feed, run_until_caught_up, start, write_changelog, write_compacted_changelog,
+)
 
 COUNT_COLUMNS = ["signer", "month", "signoffs", "projects"]
+PAIR_KEYS = ["signer", "month", "project"]
 
 
 def signoff_counts_monthly(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -32,10 +36,10 @@ def signoff_counts_monthly(spark: SparkSession, landing_dir: str, state_dir: str
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_changelog(batch, pair_log, batch_id, partition_by=["month"])
+        since = write_compacted_changelog(batch, pair_log, batch_id, PAIR_KEYS, partition_by=["month"])
         touched = batch.select("signer", "month").distinct()
         # Only the touched months' files are read (the pair log is partitioned by month).
-        current = changelog_current(spark, pair_log, ["signer", "month", "project"], only=touched)
+        current = changelog_current(spark, pair_log, PAIR_KEYS, only=touched, since=since)
         counts = (current.groupBy("signer", "month")
                   .agg(F.sum("n").alias("signoffs"), F.count(F.lit(1)).alias("projects")))
         write_changelog(counts, count_log, batch_id)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from reportkit.sources import SCHEMAS
+from reportkit.streaming.common import changelog_current, write_compacted_changelog
 from reportkit.streaming.signoffs import signoff_counts_monthly
 from reportkit.streaming.status_feed import activation_counts_daily, repeat_activation_alerts
 
@@ -81,3 +82,15 @@ def test_signoff_counts_continue_after_a_restart(spark, scratch):
     assert run() == {("ann", JANUARY): (3, 2)}
     deliver(spark, landing, "approvals", [visa(6, "ann", "P2", "2024-01-06"), visa(7, "bob", "P3", "2024-02-29")])
     assert run() == {("ann", JANUARY): (4, 2), ("bob", FEBRUARY): (1, 1)}
+
+
+def test_a_compacted_changelog_needs_only_its_last_whole_table(spark, scratch):
+    path, state = os.path.join(scratch, "log"), {}
+    for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"c": 3, None: 1}, {"b": 4}, {"a": 5, None: 2}, {"d": 6}]):
+        state |= changes
+        batch = spark.createDataFrame([(key, 1, n) for key, n in changes.items()], "key string, part int, n int")
+        for _ in range(2):  # the second time as after a restart
+            since = write_compacted_changelog(batch, path, batch_id, ["key", "part"], partition_by=["part"], every=2)
+            assert since == batch_id // 2 * 2
+            found = changelog_current(spark, path, ["key", "part"], since=since).collect()
+            assert {r.key: r.n for r in found} == state and len(found) == len(state)
