@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import statistics
 from collections import deque
@@ -17,6 +18,7 @@ from reportkit.operators.summaries import (
     cross_tab, exact_median, flag_first, group_total, number_rows, ordered_concat, placeholder_if_empty, repeated_keys,
     subtotals,
 )
+from reportkit.session import checkpoint_dir
 
 
 def test_containment_join_equals_naive_contains(spark):
@@ -147,6 +149,19 @@ def test_reachable_pairs_equals_bfs_with_cycles(spark):
     assert got == _bfs(edges)
 
 
+def test_long_chains_are_searched_in_less_space_than_their_names_take(spark):
+    name = lambda n: f"{n:032d}"
+    chain = [(name(i), name(i + 1)) for i in range(40)] + [(name(20), name(3))]
+    edges = chain + [(name(i), name(1000 + 30 * i + k)) for i in range(40) for k in range(30)]
+    size = lambda: sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(checkpoint_dir(spark).removeprefix("file:")) for f in files)
+    before = size()
+    pairs = reachable_pairs(spark.createDataFrame(edges, "src string, dst string"))
+    stored = size() - before
+    found = {(r.src, r.dst): r.depth for r in pairs.collect()}
+    assert found == _bfs(edges)
+    assert stored < len(found) * 2 * 32
+
+
 def test_skew_split_join_equals_plain_join_with_a_hot_key(spark):
     rng = random.Random(11)
     big_rows = [(i, "HOT" if i % 3 == 0 else rng.choice(["a", "b", "c", "d", None, "nomatch"])) for i in range(600)]
