@@ -62,6 +62,19 @@ def test_emptied_run_dates_lose_their_rows(spark, scratch):
     assert {(r.run_date, r.v) for r in spark.read.parquet(path).collect()} == {(dates[1], i) for i in range(3)}
 
 
+def test_compliance_rows_of_a_year_are_never_gathered_in_one_task(spark, sf0001):
+    tables = {name: load(spark, sf0001, name) for name in SOURCE_TABLES}
+    dates = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_text(backfill.compliance_of_years(tables, dates))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    nobody = tables | {"legal_entities": tables["legal_entities"].limit(0)}
+    lone = backfill.compliance_of_years(nobody, dates).collect()
+    assert [(r.run_date, r.qty_vio, r.qty_nrm, r.row_number, r.name_jur) for r in sorted(lone)] == [(d, 0, 0, None, None) for d in dates]
+
+
 def test_mart_keeps_every_fact_and_joins_without_moving_it(spark, sf0001, scratch):
     spark.sql(f"CREATE DATABASE mart_check LOCATION '{scratch}/mart'")
     links = mart.reporting_mart_build(spark, sf0001, "mart_check")
