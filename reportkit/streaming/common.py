@@ -66,7 +66,7 @@ def write_compacted_changelog(batch: DataFrame, path: str, batch_id: int, keys:
     """
     whole = batch_id - batch_id % every
     if 0 < whole == batch_id:
-        earlier = changelog_current(batch.sparkSession, path, keys, since=batch_id - every, before=batch_id)
+        earlier = earlier_changelog(batch.sparkSession, path, batch_id, keys, every=every)
         if earlier is not None:
             both = earlier.withColumn("_age", F.lit(0)).unionByName(batch.withColumn("_age", F.lit(1)))
             batch = _latest(both, keys, "_age")
@@ -93,6 +93,13 @@ def changelog_current(spark: SparkSession, path: str, keys: Sequence[str], only:
     return _latest(log, keys, "_batch")
 
 
+def earlier_changelog(spark: SparkSession, path: str, batch_id: int, keys: Sequence[str], only: DataFrame | None = None,
+                      every: int = COMPACT_EVERY) -> DataFrame | None:
+    """The current table as micro-batch ``batch_id`` finds it in a compacted changelog, also when it is replayed."""
+    last = max(batch_id - 1, 0)
+    return changelog_current(spark, path, keys, only, since=last - last % every, before=batch_id)
+
+
 def start(query_writer, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
           ) -> StreamingQuery:
     """Start a query; ``state_partitions`` sets how many partitions its keyed state has.

@@ -7,34 +7,30 @@
 * ``activation_counts_daily``: activations per day and resource type, deduplicated
   with a watermark long enough for the latest arrivals, kept in the state store.
 * ``repeat_activation_alerts``: one alert per (card, month) at its second activation,
-  revised when a late event changes which activation is second. The per-key state
-  is the two earliest activations, so a hot card costs no more state than any other,
-  and it is dropped once the watermark passes the month's end by the allowed lateness.
+  revised when a late event changes which activation is second. What is kept per key
+  is the two earliest activations, so a hot card costs no more than any other. They are
+  stored by month, and a micro-batch reads only the months it touches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from reportkit.functions.periods import month_start
 from reportkit.functions.rules import decode_labels
 from reportkit.functions.text import is_blank, text_key, upper_key
 from reportkit.plans.access_updates import ACTIVE, MISSING_TYPE_LABEL, TYPE_LABELS
 from reportkit.plans.ingest import HISTORY_COLUMNS, HISTORY_SCHEMA, merge_into_history, split_feed
 from reportkit.sources.sinks import read_table
 from reportkit.streaming.common import (
-    changelog_current, event_time, read_feed, run_until_caught_up, start, write_changelog,
+    changelog_current, earlier_changelog, event_time, read_feed, run_until_caught_up, start, write_changelog,
+    write_compacted_changelog,
 )
 
 # How late events and re-deliveries may arrive, plus a day of margin for the watermark.
 MAX_LATENESS = "46 days"
-LATENESS = dt.timedelta(days=46)
 
 
 def dedup_status_events(spark: SparkSession, landing_dir: str, state_dir: str,
@@ -83,65 +79,54 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("card", T.StringType()), T.StructField("month", T.DateType()),
     T.StructField("second_activation_at", T.TimestampNTZType()),
 ])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("t1", T.TimestampNTZType()), T.StructField("e1", T.LongType()),
-    T.StructField("t2", T.TimestampNTZType()), T.StructField("e2", T.LongType()),
-])
+ALERT_KEYS = ["card", "month"]
 
 
-def _two_earliest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the two earliest distinct activations of a (card, month); emit when the second changes.
+def _two_earliest(activations: DataFrame) -> DataFrame:
+    """Per (card, month), the two earliest distinct activations in order, as ``kept``.
 
-    Activations are ordered by (created_at, event_id). A repeated delivery of an event
-    already kept has the same pair and is ignored; one not kept sorts after the
-    second, so it can never displace it. Chunks are folded one at a time.
+    Activations are ordered by (created_at, event_id); a repeated delivery counts once. Each task
+    passes on two rows of a card at most, so a hot card is never gathered.
     """
-    if state.hasTimedOut:
-        # The watermark has passed the month's end by the allowed lateness: no event of
-        # this month can still arrive, so its state is dropped.
-        state.remove()
-        return
-    kept: list[tuple] = []
-    if state.exists:
-        t1, e1, t2, e2 = state.get
-        kept = [(t, e) for t, e in ((t1, e1), (t2, e2)) if e is not None]
-    before = kept[1] if len(kept) > 1 else None
-    for chunk in chunks:
-        times = [t.to_pydatetime() for t in pd.to_datetime(chunk["created_at"])]
-        pairs = set(zip(times, (int(e) for e in chunk["event_id"])))
-        best = sorted(pairs | set(kept))
-        kept = []
-        for t, e in best:
-            if all(e != ke for _, ke in kept):
-                kept.append((t, e))
-            if len(kept) == 2:
-                break
-    padded = kept + [(None, None)] * (2 - len(kept))
-    state.update((padded[0][0], padded[0][1], padded[1][0], padded[1][1]))
-    month = key[1]
-    month_end = dt.datetime(month.year + (month.month == 12), month.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
-    expire_ms = int((month_end + LATENESS).timestamp() * 1000)
-    state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
-    after = kept[1] if len(kept) > 1 else None
-    # only the time is part of the alert: another event at the same time changes nothing
-    if after is not None and (before is None or after[0] != before[0]):
-        yield pd.DataFrame({"card": [key[0]], "month": [key[1]], "second_activation_at": [after[0]]})
+    once = activations.groupBy(*ALERT_KEYS, "event_id").agg(F.min("created_at").alias("created_at"))
+    place = F.row_number().over(Window.partitionBy(*ALERT_KEYS).orderBy("created_at", "event_id"))
+    first = once.withColumn("_place", place).where(F.col("_place") <= 2)
+    return first.groupBy(*ALERT_KEYS).agg(F.array_sort(F.collect_list(F.struct("created_at", "event_id"))).alias("kept"))
 
 
 def repeat_activation_alerts(spark: SparkSession, landing_dir: str, state_dir: str,
                              max_files_per_trigger: int | None = 4, state_partitions: int | None = None) -> DataFrame:
-    """Alerts at each card's second activation in a month; revised by late events."""
+    """Alerts at each card's second activation in a month; revised by late events.
+
+    A micro-batch is merged with the kept activations of the cards and months it touches.
+    """
     feed = read_feed(spark, landing_dir, "status_events", max_files_per_trigger)
-    acts = (feed.where((F.col("status_code") == ACTIVE) & ~is_blank("card_id"))
-            .withColumn("_ts", event_time("created_at"))
-            .withWatermark("_ts", MAX_LATENESS)
-            .select(upper_key("card_id").alias("card"), F.trunc(F.to_date("created_at"), "month").alias("month"),
-                    "created_at", "event_id", "_ts"))
-    alerts = acts.groupBy("card", "month").applyInPandasWithState(
-        _two_earliest, ALERT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    out = f"{state_dir}/alerts"
-    writer = alerts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_changelog(batch, out, batch_id))
-    run_until_caught_up(start(writer, f"{state_dir}/checkpoints/alerts", state_partitions=state_partitions))
-    current = changelog_current(spark, out, ["card", "month"])
+    acts = feed.where((F.col("status_code") == ACTIVE) & ~is_blank("card_id") & F.col("created_at").isNotNull()).select(
+        upper_key("card_id").alias("card"), month_start("created_at").alias("month"), "created_at", "event_id")
+    kept_log, out = f"{state_dir}/activations", f"{state_dir}/alerts"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        fresh = _two_earliest(batch).persist()
+        earlier = earlier_changelog(batch.sparkSession, kept_log, batch_id, ALERT_KEYS, only=fresh.select(*ALERT_KEYS))
+        if earlier is not None:
+            # the folders of other months are not read; the calendar bounds how many there are
+            earlier = earlier.where(F.col("month").isin([r[0] for r in fresh.select("month").distinct().collect()]))
+        if earlier is None:
+            merged = fresh.withColumn("_second", F.lit(None).cast("timestamp_ntz"))
+        else:
+            both = fresh.unionByName(earlier).select(*ALERT_KEYS, F.explode("kept").alias("_a")).select(*ALERT_KEYS, "_a.*")
+            merged = _two_earliest(both).join(
+                earlier.select(*ALERT_KEYS, F.get("kept", F.lit(1))["created_at"].alias("_second")), ALERT_KEYS, "left")
+        merged = merged.persist()
+        write_compacted_changelog(merged.drop("_second"), kept_log, batch_id, ALERT_KEYS, partition_by=["month"])
+        # only the time is part of the alert: another event at the same time changes nothing
+        second = F.get("kept", F.lit(1))["created_at"]
+        write_changelog(merged.where(second.isNotNull() & ~second.eqNullSafe(F.col("_second")))
+                        .select(*ALERT_KEYS, second.alias("second_activation_at")), out, batch_id)
+        merged.unpersist()
+        fresh.unpersist()
+
+    run_until_caught_up(start(acts.writeStream.foreachBatch(merge), f"{state_dir}/checkpoints/alerts",
+                              state_partitions=state_partitions))
+    current = changelog_current(spark, out, ALERT_KEYS)
     return current if current is not None else spark.createDataFrame([], ALERT_SCHEMA)

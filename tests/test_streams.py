@@ -50,6 +50,16 @@ def test_alerts_are_revised_by_late_events_and_never_repeated(spark, scratch):
     assert spark.read.parquet(f"{state}/alerts").count() == 2
 
 
+def test_alerts_count_events_that_arrive_months_late(spark, scratch):
+    landing, state = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+    for events in ([event(1, "A", "2024-01-05 10:00")], [event(2, "B", "2024-06-01 10:00")], [event(3, "B", "2024-06-02 10:00")],
+                   [event(4, "A", "2024-01-07 10:00"), event(1, "A", "2024-01-05 10:00")]):
+        deliver(spark, landing, "status_events", events)
+        alerts = repeat_activation_alerts(spark, landing, state, state_partitions=2)
+    assert {(r.card, r.month, r.second_activation_at) for r in alerts.collect()} == {
+        ("A", JANUARY, dt.datetime(2024, 1, 7, 10)), ("B", dt.date(2024, 6, 1), dt.datetime(2024, 6, 2, 10))}
+
+
 def test_daily_counts_continue_after_a_restart(spark, scratch):
     landing, state = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
     cards = spark.createDataFrame([("a", "1"), ("B ", "2")], "card_id string, type_code string")
